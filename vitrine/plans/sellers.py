@@ -72,7 +72,7 @@ def api_to_stage(spark: SparkSession, tables_dir: str, warehouse: Warehouse | No
     return wh.read("stage", "sellers").select("feed", "seller_info", "insertion_ts")
 
 
-def seller_rows(staged: DataFrame) -> DataFrame:
+def seller_rows(staged: DataFrame, keep_feed: bool = False) -> DataFrame:
     """Flatten staged responses: one row per seller and run.
 
     When a response lists a seller twice, the later element wins.
@@ -81,7 +81,7 @@ def seller_rows(staged: DataFrame) -> DataFrame:
     flat = flat.select(F.col("_s.seller_id").alias("seller_id"), F.col("_s.status").alias("seller_status"),
                        F.col("_s.risk_score").alias("risk_score"), "insertion_ts", "feed", "_pos")
     latest = latest_by_key(flat, ["seller_id", "insertion_ts"], ["_pos", "feed"])
-    return latest.select("seller_id", "seller_status", "risk_score", "insertion_ts")
+    return latest.select("seller_id", "seller_status", "risk_score", "insertion_ts", *(["feed"] if keep_feed else []))
 
 
 def seller_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
