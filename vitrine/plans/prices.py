@@ -81,5 +81,5 @@ def products_daily_replay(spark: SparkSession, tables_dir: str, first: str | Non
         return wh.read_target("products")
     wh.stage_overwrite_days("products", states, [day_of(d) for d in days])
     for t in days:
-        load_products_step(wh, t)
+        load_products_step(wh, t, known_nonempty=True)
     return wh.read_target("products")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import batch_of, day_key, ntz
 from vitrine.operators.keyed import LoadSequence, latest_by_key, stamp_daily_batches
 from vitrine.operators.transform import incremental_filter, nest_items
-from vitrine.session import fresh_work_dir
+from vitrine.session import fresh_work_dir, run_concurrently
 from vitrine.sources.files import operational
 from vitrine.sources.layers import Warehouse, day_of
 from vitrine.specs import EXTRACTS, LOAD_SEQ, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK
@@ -83,8 +83,8 @@ def extract_window(source: SourceReader, table: str, lo: str | None, hi: str) ->
 def stage_day(wh: Warehouse, source: SourceReader, job_time: str, tables=STAGE_TABLES) -> None:
     """Extract the look-back day before ``T`` of every table into T's partition."""
     lo = shift(job_time, -1)
-    for table in tables:
-        wh.stage_overwrite(table, extract_window(source, table, lo, job_time), job_time)
+    run_concurrently([
+        (lambda t=t: wh.stage_overwrite(t, extract_window(source, t, lo, job_time), job_time)) for t in tables])
 
 
 def staged_counts(wh: Warehouse, job_time: str, tables=STAGE_TABLES) -> DataFrame:
@@ -118,8 +118,8 @@ def initial_full_load(spark: SparkSession, tables_dir: str, run_time: str = DEFA
     """
     wh = warehouse or new_warehouse(spark, "full-load")
     src = source or parquet_source(spark, tables_dir)
-    for table in STAGE_TABLES:
-        wh.stage_overwrite(table, extract_window(src, table, None, run_time), run_time)
+    run_concurrently([
+        (lambda t=t: wh.stage_overwrite(t, extract_window(src, t, None, run_time), run_time)) for t in STAGE_TABLES])
     return staged_counts(wh, run_time).drop("insertion_day")
 
 
@@ -132,8 +132,8 @@ def _backfill_rows(source: SourceReader, table: str, first: str, last: str) -> D
 def backfill(wh: Warehouse, source: SourceReader, first: str, last: str, tables=STAGE_TABLES) -> None:
     """Stage every run day from ``first`` to ``last`` in one job per table."""
     days = [day_of(t) for t in run_times(first, last)]
-    for table in tables:
-        wh.stage_overwrite_days(table, _backfill_rows(source, table, first, last), days)
+    run_concurrently([
+        (lambda t=t: wh.stage_overwrite_days(t, _backfill_rows(source, t, first, last), days)) for t in tables])
 
 
 def stage_day_counts(wh: Warehouse, first: str, last: str, tables=STAGE_TABLES) -> DataFrame:
@@ -160,55 +160,60 @@ def backfill_stage(spark: SparkSession, tables_dir: str, first: str = BACKFILL_F
 # -- resumable backfill ---------------------------------------------------------------
 
 class BackfillProgress:
-    """Finished ``(table_name, insertion_day)`` pairs of a backfill, kept as a table.
+    """Finished ``(table_name, insertion_day)`` pairs of a backfill, kept as tables.
 
     A day is recorded only after its partition was written completely, so a
-    day that was being written when the job stopped is rewritten wholly.
+    day that was being written when the job stopped is rewritten wholly. Each
+    stage table keeps its own record folder, so tables can progress
+    concurrently.
     """
 
     def __init__(self, wh: Warehouse, name: str = "backfill"):
         self.wh = wh
-        self.path = f"{wh.root}/_progress/{name}"
+        self.root = f"{wh.root}/_progress/{name}"
 
-    def finished(self) -> set[tuple[str, int]]:
+    def finished(self, table: str) -> set[int]:
         try:
-            rows = self.wh.spark.read.schema("table_name string, insertion_day int").parquet(self.path).collect()
+            rows = self.wh.spark.read.schema("insertion_day int").parquet(f"{self.root}/{table}").collect()
         except Exception:
             return set()
-        return {(r[0], r[1]) for r in rows}
+        return {r[0] for r in rows}
 
     def record(self, table: str, days: list[int]) -> None:
-        self.wh.spark.createDataFrame([(table, d) for d in days], "table_name string, insertion_day int") \
-            .write.mode("append").parquet(self.path)
+        self.wh.spark.createDataFrame([(d,) for d in days], "insertion_day int") \
+            .write.mode("append").parquet(f"{self.root}/{table}")
 
 
-def resumable_backfill(wh: Warehouse, source: SourceReader, first: str, last: str, chunk_days: int = 7,
+def resumable_backfill(wh: Warehouse, source: SourceReader, first: str, last: str, chunk_days: int = 31,
                        max_days: int | None = None, tables=STAGE_TABLES) -> bool:
     """Backfill in chunks of days, skipping days already recorded as finished.
 
-    Each chunk is one job per table with dynamic partition overwrite, then
-    recorded. ``max_days`` bounds how many day partitions one invocation
-    writes (a budgeted run); returns True when the whole range is done.
+    Each chunk is one job per table (the tables run concurrently) with dynamic
+    partition overwrite, then recorded. ``max_days`` bounds how many run days
+    one invocation handles (a budgeted run); returns True when the whole range
+    is done.
     """
     progress = BackfillProgress(wh)
-    done = progress.finished()
-    budget = max_days
-    all_runs = run_times(first, last)
-    for table in tables:
-        todo = [t for t in all_runs if (table, day_of(t)) not in done]
-        for i in range(0, len(todo), chunk_days):
-            chunk = todo[i:i + chunk_days]
-            if budget is not None:
-                if budget <= 0:
-                    return False
-                chunk = chunk[:budget]
-                budget -= len(chunk)
-            rows = _backfill_rows(source, table, chunk[0], chunk[-1])
-            wanted = [day_of(t) for t in chunk]
-            rows = rows.where(day_key("insertion_ts").isin(wanted))
-            wh.stage_overwrite_days(table, rows, wanted)
-            progress.record(table, wanted)
-    return True
+    done = {t: progress.finished(t) for t in tables}
+    todo = [t for t in run_times(first, last) if any(day_of(t) not in done[x] for x in tables)]
+    if max_days is not None:
+        todo, rest = todo[:max_days], todo[max_days:]
+    else:
+        rest = []
+
+    def write(table: str, runs: list[str]) -> None:
+        runs = [r for r in runs if day_of(r) not in done[table]]
+        if not runs:
+            return
+        wanted = [day_of(r) for r in runs]
+        rows = _backfill_rows(source, table, runs[0], runs[-1]).where(day_key("insertion_ts").isin(wanted))
+        wh.stage_overwrite_days(table, rows, wanted)
+        progress.record(table, wanted)
+
+    for i in range(0, len(todo), chunk_days):
+        chunk = todo[i:i + chunk_days]
+        run_concurrently([(lambda t=t: write(t, chunk)) for t in tables])
+    return not rest
 
 
 def resume_stopped_backfill(spark: SparkSession, tables_dir: str, first: str = BACKFILL_FIRST,
@@ -307,11 +312,11 @@ def incremental_upsert_users(spark: SparkSession, tables_dir: str, run_time: str
 
 # -- one scheduled run and the replay of many -----------------------------------------
 
-def load_products_step(wh: Warehouse, job_time: str) -> None:
+def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = False) -> None:
     """Type-2 step of one run: open the batch's versions, close the touched keys'."""
     from vitrine.operators.history import current_versions, scd2_daily_step
     staged = wh.stage_batch("products", job_time)
-    if staged.isEmpty():
+    if not known_nonempty and staged.isEmpty():
         return
     current = current_versions(wh.read_target("products"))
     # Freeze the open versions before appending to the history they come from.
@@ -330,12 +335,16 @@ def load_sellers_step(wh: Warehouse, job_time: str) -> None:
 def warehouse_run(wh: Warehouse, source: SourceReader, responses: DataFrame, job_time: str) -> None:
     """Stage the day, then load users, actions, orders, products and sellers."""
     from vitrine.plans.sellers import stage_responses
-    stage_day(wh, source, job_time)
-    stage_responses(wh, responses, job_time)
-    for table, stage_table in (("users", "users"), ("user_actions", "user_actions"), ("orders", "order_items")):
-        load_batch(wh, table, wh.stage_batch(stage_table, job_time))
-    load_products_step(wh, job_time)
-    load_sellers_step(wh, job_time)
+    lo = shift(job_time, -1)
+    # The six stage writes are independent, and so are the five target loads
+    # once the stage is complete: each group runs as concurrent Spark jobs.
+    run_concurrently(
+        [(lambda t=t: wh.stage_overwrite(t, extract_window(source, t, lo, job_time), job_time)) for t in STAGE_TABLES]
+        + [lambda: stage_responses(wh, responses, job_time)])
+    run_concurrently(
+        [(lambda t=t, s=s: load_batch(wh, t, wh.stage_batch(s, job_time)))
+         for t, s in (("users", "users"), ("user_actions", "user_actions"), ("orders", "order_items"))]
+        + [lambda: load_products_step(wh, job_time), lambda: load_sellers_step(wh, job_time)])
 
 
 def target_counts(wh: Warehouse) -> DataFrame:

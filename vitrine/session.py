@@ -66,3 +66,23 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def run_concurrently(tasks, max_workers: int | None = None) -> list:
+    """Run independent Spark actions from driver threads, so their jobs overlap.
+
+    Each task is a no-argument callable (typically one write). All tasks run
+    to the end; the first error is then raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=max_workers or len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        errors = [f.exception() for f in futures]
+    for e in errors:
+        if e is not None:
+            raise e
+    return [f.result() for f in futures]
