@@ -41,12 +41,17 @@ def order_features(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFra
         F.max(F.when(F.col("action") == "create_order", F.col("user_id"))).alias("user_id"),
         F.max(F.when(F.col("action") == "cancel_order", 1).otherwise(0)).alias("label"))
     cut = ntz(cutoff)
-    joined = orders.join(per_order, "order_id", "left")
+    joined = orders.join(per_order, "order_id", "left").withColumn("label", F.coalesce(F.col("label"), F.lit(0)))
     past = joined.where(F.col("creation_time") < cut).where(F.col("user_id").isNotNull())
-    buyers = past.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("buyer_orders"),
-        F.avg(F.coalesce(F.col("label"), F.lit(0))).alias("buyer_cancel_rate"))
+    buyers = past.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
     feats = joined.join(buyers, "user_id", "left")
+    # A training order's buyer history leaves the order itself out, so its own
+    # label never becomes a feature; scored orders see the whole past.
+    in_past = F.col("creation_time") < cut
+    n = F.when(in_past, F.col("_n") - 1).otherwise(F.col("_n"))
+    c = F.when(in_past, F.col("_c") - F.col("label")).otherwise(F.col("_c"))
+    feats = feats.withColumn("buyer_orders", F.when(n > 0, n)).withColumn(
+        "buyer_cancel_rate", F.when(n > 0, c / n))
     return feats.select(
         "order_id", "creation_time", "user_id",
         F.col("lines").cast("double"), F.col("units").cast("double"),
@@ -58,7 +63,7 @@ def order_features(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFra
         F.coalesce(F.col("buyer_orders"), F.lit(0)).cast("double").alias("buyer_orders"),
         F.coalesce(F.col("buyer_cancel_rate"), F.lit(0.0)).alias("buyer_cancel_rate"),
         F.col("buyer_orders").isNull().cast("double").alias("no_buyer"),
-        F.coalesce(F.col("label"), F.lit(0)).cast("double").alias("label"),
+        F.col("label").cast("double").alias("label"),
         (F.col("creation_time") >= cut).alias("to_score"))
 
 
