@@ -53,3 +53,23 @@ def test_day_key_and_batch(spark):
     got = df.select(day_key("t"), batch_of("t"), F.typeof(batch_of("t"))).collect()
     assert got[0][0] == 20220824 and got[0][1] == dt.datetime(2022, 8, 25) and got[0][2] == "timestamp_ntz"
     assert got[1][0] is None and got[1][1] is None
+
+
+def test_window_bounds_per_row(spark):
+    from vitrine.functions import window_bounds
+    df = spark.createDataFrame([(dt.datetime(2022, 9, 15),)], "t timestamp_ntz")
+    lo, hi = window_bounds(F.col("t"), 1)
+    assert df.select(lo, hi).first() == (dt.datetime(2022, 9, 14), dt.datetime(2022, 9, 15))
+    lo, hi = window_bounds("2022-09-15 00:00:00", 2)
+    assert spark.range(1).select(lo).first()[0] == dt.datetime(2022, 9, 13)
+
+
+def test_pack_then_flatten_round_trip(spark):
+    from vitrine.operators.transform import flatten_nested, pack_records
+    rows = [("a", 2, 20, "x"), ("a", 1, 10, None), ("b", 1, 5, "y")]
+    df = spark.createDataFrame(rows, "g string, pos int, v int, s string")
+    packed = pack_records(df, ["g"], ["pos", "v", "s"], "pos", out="recs")
+    assert {r.g: [tuple(x) for x in r.recs] for r in packed.collect()} == {
+        "a": [(1, 10, None), (2, 20, "x")], "b": [(1, 5, "y")]}
+    flat = sorted(tuple(r) for r in flatten_nested(packed, "recs").collect())
+    assert flat == sorted(rows, key=lambda r: (r[0], r[1]))

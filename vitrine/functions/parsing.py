@@ -91,3 +91,9 @@ def nan_to_null(c: str | Column) -> Column:
     """Turn a floating NaN marker into NULL."""
     col = _col(c)
     return F.nanvl(col, F.lit(None).cast("double"))
+
+
+def window_bounds(job_time: str | Column, lookback_days: int = 1) -> tuple[Column, Column]:
+    """``(T - lookback, T)`` as timestamp columns, for a literal or a per-row run time."""
+    t = ntz(job_time) if isinstance(job_time, str) else job_time
+    return t - F.make_dt_interval(F.lit(lookback_days)), t

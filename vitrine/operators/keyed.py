@@ -67,3 +67,14 @@ def stamp_daily_batches(df: DataFrame, ts_col: str, col: str = "insertion_ts") -
 
 def with_day_key(df: DataFrame, ts_col: str = "insertion_ts", out: str = "insertion_day") -> DataFrame:
     return df.withColumn(out, day_key(ts_col))
+
+
+def snapshot(df: DataFrame) -> DataFrame:
+    """Freeze a result so later writes to its inputs cannot change it.
+
+    Written to the reliable checkpoint folder (``spark.checkpoint.dir``), which
+    also cuts the lineage; survives the loss of any executor.
+    """
+    from vitrine.session import checkpoint_root
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -184,7 +184,8 @@ def pack_records(df: DataFrame, group_cols: list[str], record_cols: list[str], o
                  out: str = "records") -> DataFrame:
     """Pack flat rows back into one array of records per group, in ``order_col`` order."""
     packed = df.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(order_col), *[F.col(c) for c in record_cols]))).alias("_r"))
+        F.sort_array(F.collect_list(F.struct(F.col(order_col).alias("_order"), *[F.col(c) for c in record_cols])))
+        .alias("_r"))
     return packed.select(*group_cols, F.transform("_r", lambda x: F.struct(*[x[c].alias(c) for c in record_cols])).alias(out))
 
 
@@ -192,10 +193,11 @@ def cascade_key_update(df: DataFrame, key: str, mapping: DataFrame, old: str = "
                        keep_old_as: str | None = None) -> DataFrame:
     """Re-key rows through an ``(old, new)`` mapping; unmapped keys keep their value.
 
-    The mapping has one row per old id (a dimension-sized table), joined on the
-    key; Adaptive execution broadcasts it when its runtime size is small.
+    The mapping has one row per old id (a dimension-sized table); it is
+    broadcast after a row-count check, else shuffle-joined on the key.
     """
-    m = mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new"))
+    from vitrine.operators.joins import broadcast_if_small
+    m = broadcast_if_small(mapping.select(F.col(old).alias("_old"), F.col(new).alias("_new")))
     joined = df.join(m, df[key] == m["_old"], "left")
     cols = []
     for c in df.columns:

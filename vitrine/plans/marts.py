@@ -8,11 +8,11 @@ product:
 - closed versions are expanded to the days they cover and joined on
   ``(product_id, day)``, then filtered to the one version containing the
   line's time (versions tile time, so at most one matches);
-- the open version (one per product) is joined on ``product_id`` alone.
+- the open version (one per product) is joined on ``product_id`` alone,
+  broadcast after a row-count check.
 
 A product with most of the lines is then spread over its days instead of
-landing in one task, and adaptive execution broadcasts whichever side turns
-out small at run time.
+landing in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import ntz
+from vitrine.operators.joins import join_dimension
 from vitrine.plans.prices import price_history
 from vitrine.plans.users import current_user_rows
 from vitrine.sources.files import operational
@@ -50,14 +51,16 @@ def price_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
     opened = hist.where(F.col("record_end") == open_end).select(
         F.col("product_id").alias("_op"), F.col("price").alias("_oprice"), F.col("record_start").alias("_os"))
     t = F.col("creation_time")
-    with_closed = lines.join(
+    # One open version per product: broadcast after a size check, so the
+    # lines are not shuffled again by product (a best seller would skew it).
+    with_open = join_dimension(lines, opened, (F.col("product_id") == F.col("_op")) & (F.col("_os") <= t))
+    with_closed = with_open.join(
         closed,
         (F.col("product_id") == F.col("_cp")) & (F.to_date(t) == F.col("_cd"))
         & (F.col("_cs") <= t) & (t < F.col("_ce")),
         "left")
-    with_open = with_closed.join(opened, (F.col("product_id") == F.col("_op")) & (F.col("_os") <= t), "left")
     unit = F.coalesce(F.col("_cprice"), F.col("_oprice"))
-    return with_open.select(
+    return with_closed.select(
         "order_id", "product_id", "product_quant", "creation_time",
         unit.alias("unit_price"), (unit * F.col("product_quant")).cast("bigint").alias("line_amount"))
 

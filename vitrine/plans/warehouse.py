@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import batch_of, day_key, ntz
-from vitrine.operators.keyed import LoadSequence, latest_by_key, stamp_daily_batches
+from vitrine.operators.keyed import LoadSequence, latest_by_key, snapshot, stamp_daily_batches
 from vitrine.operators.transform import incremental_filter, nest_items
 from vitrine.session import fresh_work_dir, run_concurrently
 from vitrine.sources.files import operational
@@ -320,7 +320,7 @@ def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = Fals
         return
     current = current_versions(wh.read_target("products"))
     # Freeze the open versions before appending to the history they come from.
-    frozen = current.checkpoint(eager=True)
+    frozen = snapshot(current)
     rows = scd2_daily_step(frozen, staged.drop("insertion_ts", STAGE_PARTITION), "product_id", "update_ts",
                            ["price", "name"], job_time)
     wh.append_target("products", rows)
