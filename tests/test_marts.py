@@ -64,3 +64,15 @@ def test_whole_years_and_bands(spark):
     got = [(r[0], r[1]) for r in df.select(whole_years(F.col("b"), F.col("d")).alias("a"),
                                            age_band(whole_years(F.col("b"), F.col("d")))).collect()]
     assert got == [(17, "under_18"), (18, "18_24"), (-28, "unknown"), (None, "unknown"), (72, "65_plus")]
+
+
+def test_salted_hot_baskets_give_the_same_pairs(spark):
+    from vitrine.plans.marts import basket_pairs
+    rnd = random.Random(11)
+    # One huge made-up order next to many small ones.
+    rows = [(0, p, 1, T(1)) for p in range(1, 40)]
+    rows += [(o, rnd.randint(1, 39), 1, T(1)) for o in range(1, 200) for _ in range(rnd.randint(1, 6))]
+    lines = spark.createDataFrame(rows, LINES)
+    plain = {tuple(r) for r in basket_pairs(lines, 3, hot_basket=10_000).collect()}
+    salted = {tuple(r) for r in basket_pairs(lines, 3, hot_basket=4).collect()}
+    assert plain == salted and len(plain) > 0

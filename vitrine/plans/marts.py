@@ -194,27 +194,46 @@ def buyer_age_gender_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("order_id").alias("orders"), F.count_distinct("user_id").alias("buyers"))
 
 
-def product_pairs(spark: SparkSession, tables_dir: str, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
-    """Pairs of products bought together in at least ``min_orders`` orders.
+HOT_BASKET_PRODUCTS = 2000
+
+
+def basket_pairs(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
+                 hot_basket: int = HOT_BASKET_PRODUCTS) -> DataFrame:
+    """Pair counts over baskets (distinct products per order), pairs in ``min_orders``+ baskets.
 
     Baskets are reduced to distinct ``(order, product)`` first, and only
     products that are themselves in ``min_orders`` baskets take part (a pair
-    can never be more frequent than either product). The self-join streams its
-    pairs straight into a map-side partial count, so pairs are never shuffled
-    one by one; adaptive skew handling splits an oversized basket's partition.
+    can never be more frequent than either product). The self-join on the
+    order streams its pairs straight into a map-side partial count, so pairs
+    are never shuffled one by one.
+
+    An order with more than ``hot_basket`` products is salted: its left side
+    is split into ``ceil(size / hot_basket)`` parts by a hash of the product
+    and its right side is replicated to each part, so no single task builds
+    all pairs of a huge basket. Ordinary orders keep one part and are not
+    replicated.
     """
-    lines = operational(spark, tables_dir, "order_lines")
     basket = lines.select("order_id", "product_id").distinct()
     frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") >= min_orders).select("product_id")
     basket = basket.join(frequent, "product_id", "left_semi")
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(hot_basket))).cast("int")
+    sized = basket.join(sizes, "order_id").withColumn("_parts", parts)
+    a = sized.select("order_id", F.col("product_id").alias("product_a"),
+                     F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_salt"))
+    b = sized.select("order_id", F.col("product_id").alias("product_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_salt"))
+    pairs = a.join(b, ["order_id", "_salt"]).where(F.col("product_a") < F.col("product_b"))
     counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     return counted.where(F.col("orders") >= min_orders)
 
 
+def product_pairs(spark: SparkSession, tables_dir: str, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
+    """Pairs of products bought together in at least ``min_orders`` orders."""
+    return basket_pairs(operational(spark, tables_dir, "order_lines"), min_orders)
+
+
 # -- approximate analytics ---------------------------------------------------------
 
 def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
