@@ -49,6 +49,7 @@ JOBS = {
     "prices_as_of": prices.prices_as_of,
     "price_change_log": prices.price_change_log,
     "products_daily_replay": prices.products_daily_replay,
+    "price_grid_daily": prices.price_grid_daily,
     "api_to_stage": sellers.api_to_stage,
     "load_sellers": sellers.load_sellers,
     "current_sellers": sellers.current_sellers,

@@ -83,3 +83,24 @@ def products_daily_replay(spark: SparkSession, tables_dir: str, first: str | Non
     for t in days:
         load_products_step(wh, t, known_nonempty=True)
     return wh.read_target("products")
+
+
+def price_grid_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The version in effect at the end of each day, for every product.
+
+    Days run from a product's first version to the last day on which any
+    version starts. A version covers the ends of the days from its start's
+    date to the day before its end's date (the open one, to that last day), so
+    versions that start and end within one day cover none. Each version is
+    expanded to its days on its own; nothing is joined or windowed per product.
+    """
+    from vitrine.specs import OPEN_END_TEXT
+    states = price_states(spark, tables_dir)
+    last_day = states.agg(F.max(F.to_date("update_ts"))).first()[0]
+    h = price_history(spark, tables_dir)
+    first = F.to_date("record_start")
+    final = F.when(F.col("record_end") == F.lit(OPEN_END_TEXT).cast("timestamp_ntz"), F.lit(last_day)) \
+        .otherwise(F.date_sub(F.to_date("record_end"), 1))
+    spans = h.select("product_id", "name", "price", "record_start", first.alias("_a"), final.alias("_b")) \
+        .where(F.col("_b") >= F.col("_a"))
+    return spans.select(F.explode(F.sequence("_a", "_b")).alias("day"), "product_id", "name", "price", "record_start")

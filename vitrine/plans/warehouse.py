@@ -459,11 +459,25 @@ def compact_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-def create_layers(spark: SparkSession, tables_dir: str | None = None) -> DataFrame:
-    """Create the three namespaces and their typed tables; list them with row counts."""
+def create_layers(spark: SparkSession, tables_dir: str, namespace_prefix: str | None = None) -> DataFrame:
+    """Create the three namespaces and their typed tables, and seed the source layer.
+
+    Stage and target tables are created empty, as a first run must find them;
+    the source tables receive the operational snapshot from ``tables_dir``
+    (aligned by column name, then inserted through the catalog). Returns
+    ``(namespace, table_name, partitioned_by, columns, rows)`` for every table.
+    """
     import uuid
-    wh = Warehouse(spark, fresh_work_dir(spark, "layers"), namespace_prefix=f"w{uuid.uuid4().hex[:8]}_")
+
+    from vitrine.operators.transform import conform
+    from vitrine.specs import SOURCE
+    prefix = namespace_prefix if namespace_prefix is not None else f"w{uuid.uuid4().hex[:8]}_"
+    wh = Warehouse(spark, fresh_work_dir(spark, "layers"), namespace_prefix=prefix)
     created = wh.create_layers(register=True)
+    run_concurrently([
+        (lambda t=t, src=src: conform(operational(spark, tables_dir, src), SOURCE[t])
+         .write.insertInto(f"`{wh.namespace('source')}`.`{t}`"))
+        for t, src, _ in EXTRACTS])
     parts = []
     for ns, name, loc in created:
         spec = wh.spec(ns[len(wh.prefix):], name)
