@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import batch_of, day_key, ntz
-from vitrine.operators.keyed import LoadSequence, latest_by_key, snapshot, stamp_daily_batches
+from vitrine.operators.keyed import LoadSequence, latest_by_key, stamp_daily_batches
 from vitrine.operators.transform import incremental_filter, nest_items
 from vitrine.session import fresh_work_dir, run_concurrently
 from vitrine.sources.files import operational
 from vitrine.sources.layers import Warehouse, day_of
-from vitrine.specs import EXTRACTS, LOAD_SEQ, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK
+from vitrine.specs import EXTRACTS, LOAD_SEQ, OPEN_END_TEXT, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK
 
 DEFAULT_RUN = "2022-09-15 00:00:00"
 BACKFILL_FIRST = "2022-08-02 00:00:00"
@@ -312,18 +312,62 @@ def incremental_upsert_users(spark: SparkSession, tables_dir: str, run_time: str
 
 # -- one scheduled run and the replay of many -----------------------------------------
 
+OPEN_SNAPSHOTS = "products_open"
+HISTORY_COLUMNS = ["product_id", "name", "price", "record_start", "record_end", "insertion_ts"]
+
+
+def open_versions_before(wh: Warehouse, day: int) -> DataFrame:
+    """The open product versions as left by the latest run before ``day``.
+
+    Each run writes its own snapshot folder and never touches older ones, so
+    the snapshot read here is frozen: appending to the history cannot change
+    it, and rerunning a day reads the same input again.
+    """
+    root = f"{wh.root}/target/{OPEN_SNAPSHOTS}"
+    schema_ddl = ("product_id bigint, name string, price bigint, record_start timestamp_ntz, "
+                  "record_end timestamp_ntz, insertion_ts timestamp_ntz")
+    days = getattr(wh, "_open_snapshot_days", None)
+    if days is None:
+        # Listed once per warehouse handle, then kept up to date by the writer.
+        try:
+            files = wh.spark.read.schema(schema_ddl).parquet(root).inputFiles()
+        except Exception:
+            files = []
+        days = {int(f.split("/run_day=", 1)[1].split("/", 1)[0]) for f in files if "/run_day=" in f}
+        wh._open_snapshot_days = days
+    earlier = sorted(d for d in days if d < day)
+    if not earlier:
+        return wh.spark.createDataFrame([], schema_ddl)
+    return wh.spark.read.schema(schema_ddl).parquet(f"{root}/run_day={earlier[-1]}")
+
+
 def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = False) -> None:
-    """Type-2 step of one run: open the batch's versions, close the touched keys'."""
-    from vitrine.operators.history import current_versions, scd2_daily_step
+    """Type-2 step of one run: open the batch's versions, close the touched keys'.
+
+    Reads only the previous run's open-version snapshot (one row per product)
+    and the day's batch, never the whole history; appends the closed and new
+    versions to the history and writes this run's snapshot.
+    """
+    from vitrine.operators.history import scd2_daily_step
     staged = wh.stage_batch("products", job_time)
     if not known_nonempty and staged.isEmpty():
         return
-    current = current_versions(wh.read_target("products"))
-    # Freeze the open versions before appending to the history they come from.
-    frozen = snapshot(current)
-    rows = scd2_daily_step(frozen, staged.drop("insertion_ts", STAGE_PARTITION), "product_id", "update_ts",
+    day = day_of(job_time)
+    previous = open_versions_before(wh, day)
+    rows = scd2_daily_step(previous, staged.drop("insertion_ts", STAGE_PARTITION), "product_id", "update_ts",
                            ["price", "name"], job_time)
-    wh.append_target("products", rows)
+    rows = rows.select(*HISTORY_COLUMNS)
+    opened = rows.where(F.col("record_end") == ntz(OPEN_END_TEXT))
+    kept = previous.join(opened.select("product_id"), "product_id", "left_anti")
+    # Both writes read only frozen inputs (the previous snapshot and the staged
+    # batch), so they run as concurrent jobs.
+    run_concurrently([
+        lambda: wh.append_target("products", rows),
+        lambda: kept.select(*HISTORY_COLUMNS).unionByName(opened).write.mode("overwrite")
+        .parquet(f"{wh.root}/target/{OPEN_SNAPSHOTS}/run_day={day}"),
+    ])
+    open_versions_before(wh, day)
+    wh._open_snapshot_days.add(day)
 
 
 def load_sellers_step(wh: Warehouse, job_time: str) -> None:
