@@ -120,3 +120,11 @@ def test_compaction_keeps_latest_rows_and_switches_readers(spark, small_dir):
     assert sorted(map(tuple, wh.read_target("users").collect()), key=repr) == before
     # A new handle on the same root finds the switched location.
     assert Warehouse(spark, wh.root).path("target", "users") == new
+
+
+def test_create_layers_seeds_source_and_leaves_the_rest_empty(spark, small_dir):
+    rows = {(r.namespace.split("_", 1)[1], r.table_name): r.rows for r in W.create_layers(spark, small_dir, "t_").collect()}
+    assert rows[("source", "order_items")] == spark.read.parquet(f"{small_dir}/order_lines.parquet").count()
+    assert rows[("source", "users")] == spark.read.parquet(f"{small_dir}/user_updates.parquet").count()
+    assert all(n == 0 for (layer, _), n in rows.items() if layer != "source")
+    assert len(rows) == 16

@@ -18,13 +18,6 @@ from vitrine.operators.keyed import latest_by_key
 from vitrine.specs import OPEN_END_TEXT
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def neighbor(df: DataFrame, key: Sequence[str], order_col: str, fields: Sequence[str],
              direction: str = "next", bucket: Column | None = None, out: str = "_nb") -> DataFrame:
     """Attach the next (or previous) row of the same key as a struct column.
@@ -64,16 +57,23 @@ def neighbor(df: DataFrame, key: Sequence[str], order_col: str, fields: Sequence
 
 
 def build_versions(rows: DataFrame, key: str, start: str, pick: Sequence[str],
-                   batch_col: str = "insertion_ts") -> DataFrame:
+                   batch_col: str = "insertion_ts", spans_days: bool = True) -> DataFrame:
     """Versions from staged states: one per ``(key, start)``, chained by start.
 
     When several states share ``(key, start)`` the greatest by ``pick`` wins
     (NULLs lowest). Output columns: the row's columns with ``start`` renamed
     ``record_start``, plus ``record_end`` (next start, or ``OPEN_END``).
+    ``spans_days=False`` (states of a single day's batch) chains with a plain
+    per-key ``lead``, since splitting by day cannot spread such a batch.
     """
     one = latest_by_key(rows, [key, start], list(pick) + [batch_col])
     one = one.withColumnRenamed(start, "record_start")
-    with_next = neighbor(one, [key], "record_start", [], "next")
+    if spans_days:
+        with_next = neighbor(one, [key], "record_start", [], "next")
+    else:
+        nxt = F.lead(F.struct(F.col("record_start").alias("record_start"))).over(
+            Window.partitionBy(key).orderBy("record_start"))
+        with_next = one.withColumn("_nb", nxt)
     end = F.coalesce(F.col("_nb.record_start"), ntz(OPEN_END_TEXT))
     cols = [c for c in one.columns if c != batch_col]
     return with_next.select(*cols, end.alias("record_end"), F.col(batch_col))
@@ -117,7 +117,7 @@ def scd2_daily_step(open_rows: DataFrame, batch: DataFrame, key: str, start: str
     result is appended to the same history it was read from.
     """
     staged = batch.withColumn("insertion_ts", ntz(job_time))
-    opened = build_versions(staged, key, start, pick)
+    opened = build_versions(staged, key, start, pick, spans_days=False)
     firsts = opened.groupBy(key).agg(F.min("record_start").alias("first_start"))
     closed = close_versions(open_rows.select(*opened.columns), firsts, key)
     return closed.unionByName(opened)
