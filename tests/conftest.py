@@ -39,4 +39,5 @@ def mid_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return str(data_root().parent / "odd") if not (data_root() / "odd").exists() else str(data_root() / "odd")
+    """Small tables with NULLs, repeated rows and repeated keys."""
+    return str(data_root() / "odd")

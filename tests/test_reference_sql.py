@@ -26,3 +26,12 @@ def test_slow_jobs_match_reference_sql(spark, small_dir, name):
     want_rows, want_cols = duckdb_rows(reference_sql(name), small_dir)
     assert df.columns == want_cols
     assert normalise(df.collect()) == normalise(want_rows)
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in SLOW and not n.startswith("stream_")])
+def test_odd_rows_match_reference_sql(spark, odd_dir, name):
+    """The same on tables full of NULLs, repeated rows and repeated keys."""
+    df = JOBS[name](spark, odd_dir)
+    want_rows, want_cols = duckdb_rows(reference_sql(name), odd_dir)
+    assert df.columns == want_cols
+    assert normalise(df.collect()) == normalise(want_rows)
