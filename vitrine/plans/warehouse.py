@@ -462,11 +462,8 @@ def compact(wh: Warehouse, table: str) -> tuple[str, str]:
     them keep working); the returned pair is ``(old, new)`` location.
     """
     old = wh.path("target", table)
-    new = f"{wh.root}/target/{table}@{LoadSequence.next()}"
-    latest = wh.read_target(table)
-    latest.withColumn(LOAD_SEQ, F.lit(0).cast("bigint")).select(*TARGET[table].columns) \
-        .write.mode("errorifexists").parquet(new)
-    wh.switch_target(table, new)
+    latest = wh.read_target(table).withColumn(LOAD_SEQ, F.lit(0).cast("bigint"))
+    new = wh.rewrite_target(table, latest)
     return old, new
 
 

@@ -6,11 +6,15 @@
 - target tables are append-only and read latest-per-key, so a load never
   deletes or rewrites existing files and a replayed older batch cannot undo a
   newer one;
+- target tables are catalog tables bucketed by their key, so a latest-per-key
+  read needs no shuffle;
 - each layer is also registered as a namespace of catalog tables.
 """
 
 from __future__ import annotations
 
+import hashlib
+import threading
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -22,6 +26,8 @@ from vitrine.operators.keyed import LoadSequence, latest_by_key
 from vitrine.specs import LOAD_SEQ, SOURCE, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK, TableSpec
 
 LAYERS = {"source": SOURCE, "stage": STAGE, "target": TARGET}
+# Buckets per target table; size it so one bucket of the largest target fits a task.
+TARGET_BUCKETS = 16
 
 
 def day_of(job_time: str) -> int:
@@ -36,11 +42,17 @@ class Warehouse:
     one session (e.g. ``"test_"`` gives ``test_source``, ``test_stage``...).
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, namespace_prefix: str | None = None,
+                 target_buckets: int = TARGET_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.prefix = namespace_prefix
+        # Catalog names derive from the root, so reopening a warehouse finds its tables again.
+        self.prefix = namespace_prefix if namespace_prefix is not None else \
+            "w" + hashlib.sha1(self.root.encode()).hexdigest()[:10] + "_"
+        self.target_buckets = target_buckets
         self._target_locations: dict[str, str] = {}
+        self._registered: set[str] = set()
+        self._lock = threading.Lock()
 
     # -- locations ---------------------------------------------------------
     def path(self, layer: str, table: str) -> str:
@@ -60,13 +72,49 @@ class Warehouse:
             return None
         return row[0] if row else None
 
-    def switch_target(self, table: str, location: str) -> None:
-        """Point readers of a target at a new location (e.g. after compaction)."""
+    def target_table(self, table: str) -> str:
+        """Catalog name of a target, registered on first use as a bucketed table.
+
+        Targets are bucketed by their key, so a latest-per-key read groups
+        each bucket where it lies: no shuffle of the whole target. Loads are
+        shuffled into buckets as they are written (only the batch moves).
+        """
+        name = f"`{self.namespace('target')}`.`{table}`"
+        with self._lock:
+            if table not in self._registered:
+                self._create_target(name, table, self.path("target", table))
+                self._registered.add(table)
+        return name
+
+    def _create_target(self, name: str, table: str, location: str) -> None:
+        spec = self.spec("target", table)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace('target')}`")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet "
+            f"CLUSTERED BY ({', '.join(spec.key)}) INTO {self.target_buckets} BUCKETS LOCATION '{location}'")
+
+    def rewrite_target(self, table: str, rows: DataFrame) -> str:
+        """Write ``rows`` as the target's new content in a new location; switch readers.
+
+        The old files are left where they are, so readers that planned against
+        them keep working. Returns the new location.
+        """
+        spec = self.spec("target", table)
+        seq = LoadSequence.next()
+        location = f"{self.root}/target/{table}@{seq}"
+        staging = f"`{self.namespace('target')}`.`{table}__{seq}`"
+        self._create_target(staging, table, location)
+        rows.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns]).write.insertInto(staging)
+        main = self.target_table(table)
+        with self._lock:
+            # Both tables are external: dropping a definition keeps its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {main}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {staging}")
+            self._create_target(main, table, location)
         self.spark.createDataFrame([(location,)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self._pointer(table))
         self._target_locations[table] = location
-        if self.spark.catalog.tableExists(f"`{self.namespace('target')}`.`{table}`"):
-            self.spark.sql(f"ALTER TABLE `{self.namespace('target')}`.`{table}` SET LOCATION '{location}'")
+        return location
 
     def spec(self, layer: str, table: str) -> TableSpec:
         return LAYERS[layer][table]
@@ -87,6 +135,10 @@ class Warehouse:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace(layer)}`")
             for name, spec in specs.items():
                 loc = self.path(layer, name)
+                if layer == "target":
+                    self.target_table(name)
+                    created.append((self.namespace(layer), name, loc))
+                    continue
                 if not self._exists(loc):
                     empty = self.spark.createDataFrame([], spec.schema)
                     writer = empty.write.mode("overwrite")
@@ -111,6 +163,8 @@ class Warehouse:
     # -- reads ---------------------------------------------------------------
     def read(self, layer: str, table: str) -> DataFrame:
         """Every stored row of a table (targets: all loads, not deduplicated)."""
+        if layer == "target":
+            return self.spark.table(self.target_table(table))
         spec = self.spec(layer, table)
         loc = self.path(layer, table)
         reader = self.spark.read.schema(spec.schema)
@@ -202,5 +256,5 @@ class Warehouse:
         seq = load_seq if load_seq is not None else LoadSequence.next()
         out = rows.withColumn(LOAD_SEQ, F.lit(seq).cast("bigint")).select(
             *[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
-        out.write.mode("append").parquet(self.path("target", table))
+        out.write.insertInto(self.target_table(table))
         return seq
