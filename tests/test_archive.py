@@ -97,3 +97,11 @@ def test_load_writes_nothing_when_invalid_and_everything_when_clean(spark, tmp_p
     with pytest.raises(A.ArchiveLoadError):
         A.load_archives(A.build_source_tables(bad), lambda name, df: written.append(name))
     assert written == []
+
+
+def test_csv_with_a_non_numeric_id_fails(spark, tmp_path):
+    path = os.path.join(tmp_path, "users.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("user_id,birth_date,gender\n1,1/1/90,male\nx7,1/1/90,male\n")
+    with pytest.raises(Exception):
+        read_archive(spark, path, "user_archive").collect()

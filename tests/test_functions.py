@@ -73,3 +73,15 @@ def test_pack_then_flatten_round_trip(spark):
         "a": [(1, 10, None), (2, 20, "x")], "b": [(1, 5, "y")]}
     flat = sorted(tuple(r) for r in flatten_nested(packed, "recs").collect())
     assert flat == sorted(rows, key=lambda r: (r[0], r[1]))
+
+
+def test_bad_text_fails_without_ansi_mode(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            one_col(spark, ["31/02/91"]).select(parse_short_date("t")).collect()
+        with pytest.raises(Exception):
+            one_col(spark, ["1/8/22 25:01"]).select(parse_short_timestamp("t")).collect()
+        assert one_col(spark, [None]).select(parse_short_date("t")).first()[0] is None
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")

@@ -27,6 +27,12 @@ def _fail_unless(ok: Column, value: Column, message: str, raw: Column) -> Column
         F.raise_error(F.concat(F.lit(message + ": "), F.coalesce(raw, F.lit("NULL")))))
 
 
+def _fail_if_unparsed(raw: Column, parsed: Column, message: str) -> Column:
+    """Fail on text that did not parse, whether or not the session runs in ANSI mode."""
+    return F.when(raw.isNotNull() & parsed.isNull(),
+                  F.raise_error(F.concat(F.lit(message + ": "), raw))).otherwise(parsed)
+
+
 def parse_short_date(c: str | Column, pivot: int = YEAR_PIVOT) -> Column:
     """Parse ``d/m/yy`` (one- or two-digit day and month) into a date.
 
@@ -35,14 +41,14 @@ def parse_short_date(c: str | Column, pivot: int = YEAR_PIVOT) -> Column:
     NULL stays NULL; any other text fails.
     """
     raw = _col(c)
-    parsed = F.to_date(raw, "d/M/yy")
+    parsed = _fail_if_unparsed(raw, F.to_date(raw, "d/M/yy"), "not a d/m/yy date")
     return F.when(F.year(parsed) >= 2000 + pivot, F.add_months(parsed, -1200)).otherwise(parsed)
 
 
 def parse_short_timestamp(c: str | Column, pivot: int = YEAR_PIVOT) -> Column:
     """Parse ``d/m/yy H:MM`` into a timestamp without zone, same year pivot."""
     raw = _col(c)
-    parsed = F.to_timestamp_ntz(raw, F.lit("d/M/yy H:mm"))
+    parsed = _fail_if_unparsed(raw, F.to_timestamp_ntz(raw, F.lit("d/M/yy H:mm")), "not a d/m/yy H:MM time")
     return F.when(F.year(parsed) >= 2000 + pivot,
                   parsed - F.expr("INTERVAL 100 YEARS")).otherwise(parsed)
 

@@ -69,8 +69,11 @@ def read_archive(spark: SparkSession, location: str, name: str, fmt: str | None
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             c = F.when(c == "", F.lit(None).cast("string")).otherwise(c)
-        else:
-            c = c.cast(f.dataType)
+        elif fmt == "csv":
+            # A non-numeric id fails the read, also outside ANSI mode.
+            typed = c.try_cast(f.dataType)
+            c = F.when(c.isNotNull() & typed.isNull(),
+                       F.raise_error(F.concat(F.lit(f"bad {f.name}: "), c))).otherwise(typed)
         cols.append(c.alias(f.name))
     return raw.select(cols)
 
