@@ -128,3 +128,21 @@ def test_create_layers_seeds_source_and_leaves_the_rest_empty(spark, small_dir):
     assert rows[("source", "users")] == spark.read.parquet(f"{small_dir}/user_updates.parquet").count()
     assert all(n == 0 for (layer, _), n in rows.items() if layer != "source")
     assert len(rows) == 16
+
+
+def test_daily_run_stopped_after_staging_then_rerun(spark, small_dir):
+    src = W.parquet_source(spark, small_dir)
+    responses = spark.read.parquet(f"{small_dir}/seller_responses.parquet")
+    t = "2022-09-15 00:00:00"
+    once = W.new_warehouse(spark, "t-once")
+    W.warehouse_run(once, src, responses, t)
+    stopped = W.new_warehouse(spark, "t-stopped")
+    W.stage_day(stopped, src, t)
+    W.warehouse_run(stopped, src, responses, t)
+    W.warehouse_run(stopped, src, responses, t)
+    for table in ("users", "user_actions", "orders", "products", "sellers"):
+        a = sorted(map(tuple, once.read_target(table).collect()), key=repr)
+        b = sorted(map(tuple, stopped.read_target(table).collect()), key=repr)
+        assert a == b, table
+    for table in W.STAGE_TABLES:
+        assert once.read("stage", table).count() == stopped.read("stage", table).count()

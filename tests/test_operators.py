@@ -68,3 +68,15 @@ def test_zip_explode_pads_shorter_list(spark):
                                "k int, a array<bigint>, b array<int>")
     got = sorted(tuple(r) for r in zip_explode(df, "a", "b").collect())
     assert got == [(1, 1, 1, 7), (1, 2, 2, None), (1, 3, 3, None), (2, 1, None, 4)]
+
+
+def test_remapping_keeps_foreign_keys_intact(spark, small_dir):
+    from vitrine.plans.quality import orphan_references, remap_products, remapped_reference_check
+    remapped = remap_products(spark, small_dir)
+    mapping = {r.old_id: r.new_id for r in remapped["mapping"].collect()}
+    assert all(new < old for old, new in mapping.items())
+    # Re-keying maps known products to known products, so the only unknown ids are the old orphans.
+    after = {r.product_id for r in remapped_reference_check(spark, small_dir).where("table_name = 'order_lines'").collect()}
+    before = {r.value for r in orphan_references(spark, small_dir).where("rule = 'line_product'").collect()}
+    assert after == before
+    assert remapped["price_updates"].count() == spark.read.parquet(f"{small_dir}/price_updates.parquet").count()

@@ -89,7 +89,7 @@ def bounds_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orders_without_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders with a creation time that no order line refers to."""
     headers = operational(spark, tables_dir, "order_headers").where(F.col("creation_time").isNotNull())
-    line_orders = operational(spark, tables_dir, "order_lines").select("order_id")
+    line_orders = operational(spark, tables_dir, "order_lines").select("order_id").distinct()
     return headers.join(line_orders, "order_id", "left_anti").select("order_id", "creation_time")
 
 
