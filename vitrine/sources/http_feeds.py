@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark import cloudpickle
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FETCH_SCHEMA = "feed string, url string, run_ts timestamp_ntz, fetched_at timestamp_ntz, status int, body string"
@@ -93,3 +94,13 @@ def write_fetches(fetches: DataFrame, location: str) -> DataFrame:
     """Land fetched bodies as a raw response table (one fetch per row), then read them back."""
     fetches.select("run_ts", "feed", "fetched_at", "body").write.mode("append").parquet(location)
     return fetches.sparkSession.read.parquet(location)
+
+
+def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved response files, one body per file: ``(path, body)``.
+
+    Reads each file whole (``wholetext``), so a multi-line JSON body stays one
+    row; files are spread over tasks, never gathered on the driver.
+    """
+    return spark.read.text(folder, wholetext=True) \
+        .select(F.input_file_name().alias("path"), F.col("value").alias("body"))
