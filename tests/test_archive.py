@@ -64,6 +64,7 @@ def test_csv_export_reads_like_parquet(spark, tmp_path):
 
 
 def test_violations_are_reported(spark):
+    # Made-up archive rows, each breaking one constraint.
     raw = {
         "user_archive": frame(spark, "user_archive", [(1, None, "male"), (1, None, "female"), (2, None, "other")]),
         "order_archive": frame(spark, "order_archive", [(1, "1/8/22 0:01", "[1, 99]", "[1, 1]")]),
@@ -100,6 +101,7 @@ def test_load_writes_nothing_when_invalid_and_everything_when_clean(spark, tmp_p
 
 
 def test_csv_with_a_non_numeric_id_fails(spark, tmp_path):
+    # A made-up export with a corrupted id.
     path = os.path.join(tmp_path, "users.csv")
     with open(path, "w", encoding="utf-8") as f:
         f.write("user_id,birth_date,gender\n1,1/1/90,male\nx7,1/1/90,male\n")

@@ -19,6 +19,7 @@ def test_short_date_pivot_and_padding(spark):
                    dt.date(2000, 1, 1), None]
 
 
+# Deliberately malformed dates, made up for the test.
 @pytest.mark.parametrize("bad", ["31/02/91", "1991-01-30", "30/1/1991", "abc"])
 def test_short_date_rejects_bad_text(spark, bad):
     with pytest.raises(Exception):
@@ -42,6 +43,7 @@ def test_int_lists(spark):
     assert got == [[7, 3, 7], [7, 3, 7], [], [12], None]
 
 
+# Deliberately malformed lists, made up for the test.
 @pytest.mark.parametrize("bad", ["[7,, 3]", "7, 3", '["7", 3', "[a]", '[""]'])
 def test_int_lists_reject_malformed(spark, bad):
     with pytest.raises(Exception):

@@ -40,5 +40,6 @@ def test_later_fetch_and_later_element_win_and_scores_round(spark):
 
 def test_malformed_body_fails(spark):
     d = dt.datetime(2022, 8, 25)
+    # A deliberately truncated body, made up for the test.
     with pytest.raises(Exception):
         decode_responses(responses(spark, [(d, "f", d, '[{"seller_id": 1,]')])).collect()
