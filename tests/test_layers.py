@@ -146,3 +146,26 @@ def test_daily_run_stopped_after_staging_then_rerun(spark, small_dir):
         assert a == b, table
     for table in W.STAGE_TABLES:
         assert once.read("stage", table).count() == stopped.read("stage", table).count()
+
+
+def test_full_load_then_daily_run_has_no_gap_or_overlap(spark, small_dir):
+    src = W.parquet_source(spark, small_dir)
+    t = "2022-09-15 00:00:00"
+    wh = W.new_warehouse(spark, "t-full")
+    W.initial_full_load(spark, small_dir, t, warehouse=wh)
+    W.stage_day(wh, src, W.shift(t, 1))
+    for table, (name, ts) in W.SOURCE_OF.items():
+        staged = wh.read("stage", table).drop("insertion_ts", "insertion_day")
+        if table == "user_actions":
+            staged = staged.withColumnRenamed("user_action", "action")
+        source = spark.read.parquet(f"{small_dir}/{name}.parquet").where(F.col(ts) < "2022-09-16")
+        assert sorted(map(tuple, staged.collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+
+
+def test_audit_statistics_accumulate(spark, small_dir):
+    wh = W.new_warehouse(spark, "t-audit")
+    first = W.load_audit_stats(spark, small_dir, warehouse=wh).count()
+    second = W.load_audit_stats(spark, small_dir, warehouse=wh).count()
+    trail = spark.read.parquet(f"{wh.root}/audit/load_stats")
+    assert first == second and trail.count() == 2 * first
+    assert trail.select("audit_run").distinct().count() == 2
