@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions import batch_of, day_key
+from vitrine.functions import batch_of
 
 
 def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -34,11 +34,6 @@ def latest_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return best.select([F.col(c) if c in key else F.col(names[c]).alias(c) for c in df.columns])
 
 
-def distinct_count_by_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Number of distinct key values, NULL counting as one value."""
-    return df.select(*key).distinct().agg(F.count(F.lit(1)).alias("rows"))
-
-
 class LoadSequence:
     """Strictly increasing load numbers for one writer process.
 
@@ -65,10 +60,6 @@ def stamp_daily_batches(df: DataFrame, ts_col: str, col: str = "insertion_ts") -
     return df.where(F.col(ts_col).isNotNull()).withColumn(col, batch_of(ts_col))
 
 
-def with_day_key(df: DataFrame, ts_col: str = "insertion_ts", out: str = "insertion_day") -> DataFrame:
-    return df.withColumn(out, day_key(ts_col))
-
-
 def snapshot(df: DataFrame) -> DataFrame:
     """Freeze a result so later writes to its inputs cannot change it.
 

@@ -326,7 +326,7 @@ def open_versions_before(wh: Warehouse, day: int) -> DataFrame:
     root = f"{wh.root}/target/{OPEN_SNAPSHOTS}"
     schema_ddl = ("product_id bigint, name string, price bigint, record_start timestamp_ntz, "
                   "record_end timestamp_ntz, insertion_ts timestamp_ntz")
-    days = getattr(wh, "_open_snapshot_days", None)
+    days = wh._open_snapshot_days
     if days is None:
         # Listed once per warehouse handle, then kept up to date by the writer.
         try:

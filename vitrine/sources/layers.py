@@ -53,6 +53,8 @@ class Warehouse:
         self._target_locations: dict[str, str] = {}
         self._registered: set[str] = set()
         self._lock = threading.Lock()
+        # Run days that left an open-version snapshot of the product history.
+        self._open_snapshot_days: set[int] | None = None
 
     # -- locations ---------------------------------------------------------
     def path(self, layer: str, table: str) -> str:

@@ -59,14 +59,6 @@ class TableSpec:
         return [f.name for f in self.schema.fields]
 
 
-# Raw archives, read as text exactly as exported.
-RAW = {
-    "users": TableSpec("users", "raw", "user_id string, birth_date string, gender string"),
-    "orders": TableSpec("orders", "raw", "order_id string, creation_time string, product_ids string, product_quant string"),
-    "user_actions": TableSpec("user_actions", "raw", "user_id string, order_id string, action string, action_time string"),
-    "products": TableSpec("products", "raw", "product_id string, name string, price string"),
-}
-
 SOURCE = {
     "users": TableSpec("users", "source",
                        "user_id bigint, birth_date date, gender string, reg_date date, update_ts timestamp_ntz",
