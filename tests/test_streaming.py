@@ -111,3 +111,19 @@ def test_watermark_drops_a_day_after_it_closed(spark, tmp_path):
     got = {r.day: r.orders for r in S.read_watermarked_counts(load).collect()}
     assert got[dt.date(2022, 8, 1)] == 1
     assert dt.date(2022, 8, 6) not in got
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, tmp_path):
+    from vitrine.plans import marts, warehouse
+    before = normalise(S.stream_watermarked_counts(spark, small_dir, load=S.StreamLoad(spark, str(tmp_path / "a")))
+                       .collect())
+    assert before
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = normalise(S.stream_watermarked_counts(spark, small_dir, load=S.StreamLoad(spark, str(tmp_path / "b")))
+                          .collect())
+        assert after == before
+        for name, job in (("load_orders", warehouse.load_orders), ("daily_sales", marts.daily_sales)):
+            assert normalise(job(spark, small_dir).collect()) == expected(name, small_dir)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -280,13 +280,19 @@ def start_watermarked_counts(actions: DataFrame, load: StreamLoad, delay: str =
     action arriving after its day closed is dropped, and repeated captures of
     one order are counted once. State is bounded by the open days.
     """
-    # Watermarks run on zoned timestamps; with the UTC session the wall time is kept.
+    # Watermarks need zoned timestamps: the wall time is read as UTC, so the
+    # day windows (aligned to UTC midnights) are the wall-clock days whatever
+    # the session's time zone; the output day comes from the zone-free time.
+    t = F.col("action_time")
+    event = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
+                             F.extract(F.lit("SECOND"), t), F.lit("UTC"))
     creates = (actions.where((F.col("action") == "create_order") & F.col("order_id").isNotNull())
-               .withColumn("action_time", F.col("action_time").cast("timestamp"))
-               .withWatermark("action_time", delay)
+               .withColumn("_event", event)
+               .withWatermark("_event", delay)
                .dropDuplicatesWithinWatermark(["order_id"]))
-    counts = creates.groupBy(F.window("action_time", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("orders"))
-    out = counts.select(F.to_date(F.col("w.start")).alias("day"), "orders")
+    counts = creates.groupBy(F.window("_event", "1 day").alias("w"), F.to_date("action_time").alias("day")) \
+        .agg(F.count(F.lit(1)).alias("orders"))
+    out = counts.select("day", "orders")
     writer = (out.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", load.path("_checkpoints/watermarked"))
               .option("path", load.path("target/daily_orders")))
