@@ -169,3 +169,12 @@ def test_audit_statistics_accumulate(spark, small_dir):
     trail = spark.read.parquet(f"{wh.root}/audit/load_stats")
     assert first == second and trail.count() == 2 * first
     assert trail.select("audit_run").distinct().count() == 2
+
+
+def test_latest_per_key_target_read_does_not_shuffle(spark, small_dir):
+    wh = W.new_warehouse(spark, "t-bucketed")
+    batches = W.all_batches(spark, small_dir, "order_items")
+    W.load_batch(wh, "orders", batches)
+    W.load_batch(wh, "orders", batches)
+    plan = wh.read_target("orders")._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange" not in plan
