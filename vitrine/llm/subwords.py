@@ -19,7 +19,8 @@ SPACE = "▁"  # how the model writes a space
 MAX_WORD = 64
 # Documents are spread over so many variants; within one, a word is always cut alike.
 VARIANTS = 2
-TOKENISED_BYTES = 16 << 20
+# Text segmented at once; merging takes some fifty times as much memory.
+TOKENISED_BYTES = 5 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
