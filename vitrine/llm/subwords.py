@@ -20,7 +20,7 @@ MAX_WORD = 64
 # Documents are spread over so many variants; within one, a word is always cut alike.
 VARIANTS = 2
 # Text segmented at once; merging takes some fifty times as much memory.
-TOKENISED_BYTES = 5 << 20
+TOKENISED_BYTES = 3 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
