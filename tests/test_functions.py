@@ -87,3 +87,11 @@ def test_bad_text_fails_without_ansi_mode(spark):
         assert one_col(spark, [None]).select(parse_short_date("t")).first()[0] is None
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_very_long_lists_parse(spark):
+    from vitrine.functions.parsing import parse_int_list
+    n = 50_000
+    texts = ["[" + ", ".join(map(str, range(n))) + "]", "[" + ",".join(['"7"'] * n) + "]"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_int_list("t").alias("v"))
+    assert [len(r.v) for r in df.collect()] == [n, n]

@@ -102,9 +102,10 @@ def test_filters_reach_the_scan(spark, small_dir):
 
 def test_stage_batch_prunes_partitions(spark, small_dir):
     wh = W.new_warehouse(spark, "t-prune")
-    W.stage_day(wh, W.parquet_source(spark, small_dir), "2022-09-15 00:00:00", tables=["orders"])
-    plan = wh.stage_batch("orders", "2022-09-15 00:00:00")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(insertion_day" in plan and "(insertion_day#" in plan
+    for day in ("2022-09-14 00:00:00", "2022-09-15 00:00:00"):
+        W.stage_day(wh, W.parquet_source(spark, small_dir), day, tables=["orders"])
+    files = wh.stage_batch("orders", "2022-09-15 00:00:00").inputFiles()
+    assert files and all("/insertion_day=20220915/" in f for f in files)
 
 
 def test_compaction_keeps_latest_rows_and_switches_readers(spark, small_dir):
@@ -178,3 +179,26 @@ def test_latest_per_key_target_read_does_not_shuffle(spark, small_dir):
     W.load_batch(wh, "orders", batches)
     plan = wh.read_target("orders")._jdf.queryExecution().executedPlan().toString()
     assert "Bucketed: true" in plan and "Exchange" not in plan
+
+
+def test_create_layers_never_replaces_what_it_cannot_read(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"), namespace_prefix="kept_")
+    wh.create_layers(register=False)
+    day = tmp_path / "wh" / "stage" / "users" / "insertion_day=20220825"
+    day.mkdir(parents=True)
+    (day / "part-0.parquet").write_text("not parquet")  # made up: a damaged file
+    before = sorted(p for p in tmp_path.rglob("*.parquet"))
+    wh.create_layers(register=False)
+    assert sorted(p for p in tmp_path.rglob("*.parquet")) == before
+
+
+def test_products_loaded_late_or_again_keep_one_history(spark, small_dir):
+    from vitrine.plans.prices import price_history, reload_product_days
+    last, missed, repeated = "2022-08-29 00:00:00", "2022-08-27 00:00:00", "2022-08-25 00:00:00"
+    got = reload_product_days(spark, small_dir, last, missed, repeated)
+    states = spark.read.parquet(f"{small_dir}/price_updates.parquet").where(F.col("update_ts") < F.lit(last))
+    from vitrine.operators.history import build_versions
+    from vitrine.operators.keyed import stamp_daily_batches
+    want = build_versions(stamp_daily_batches(states, "update_ts"), "product_id", "update_ts", ["price", "name"])
+    assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert price_history(spark, small_dir).count() > want.count()

@@ -76,3 +76,19 @@ def test_salted_hot_baskets_give_the_same_pairs(spark):
     plain = {tuple(r) for r in basket_pairs(lines, 3, hot_basket=10_000).collect()}
     salted = {tuple(r) for r in basket_pairs(lines, 3, hot_basket=4).collect()}
     assert plain == salted and len(plain) > 0
+
+
+def test_seller_sales_add_up_to_daily_sales(spark, small_dir):
+    from vitrine.plans.marts import daily_sales, seller_sales_daily
+    totals = [F.sum(c).alias(c) for c in ("lines", "units", "revenue")]
+    by_seller = seller_sales_daily(spark, small_dir)
+    want = daily_sales(spark, small_dir).groupBy("sale_date").agg(*totals).collect()
+    assert sorted(by_seller.groupBy("sale_date").agg(*totals).collect()) == sorted(want)
+    assert by_seller.where("seller_id IS NOT NULL AND risk_score IS NOT NULL").count() > 0
+
+
+def test_product_names_match_without_their_outer_white_space(spark):
+    from vitrine.plans.quality import duplicate_product_map
+    catalog = spark.createDataFrame([(3, "\u00a0Tea 1 kg\t"), (2, "tea 1 kg"), (5, "tea  1 kg"), (6, None)],
+                                    "product_id bigint, name string")
+    assert [tuple(r) for r in duplicate_product_map(catalog).collect()] == [(3, 2)]

@@ -28,6 +28,7 @@ JOBS = {
     "remap_duplicate_products": quality.remap_duplicate_products,
     "orders_without_items": quality.orders_without_items,
     "action_key_collisions": quality.action_key_collisions,
+    "late_capture_report": quality.late_capture_report,
     "current_users": users.current_users,
     "registrations_daily": users.registrations_daily,
     "users_split_by_reg_date": users.users_split_by_reg_date,
@@ -50,6 +51,7 @@ JOBS = {
     "price_change_log": prices.price_change_log,
     "products_daily_replay": prices.products_daily_replay,
     "price_grid_daily": prices.price_grid_daily,
+    "reload_product_days": prices.reload_product_days,
     "api_to_stage": sellers.api_to_stage,
     "load_sellers": sellers.load_sellers,
     "current_sellers": sellers.current_sellers,
@@ -64,6 +66,7 @@ JOBS = {
     "weekly_cohort_retention": marts.weekly_cohort_retention,
     "buyer_age_gender_mix": marts.buyer_age_gender_mix,
     "product_pairs": marts.product_pairs,
+    "seller_sales_daily": marts.seller_sales_daily,
     "approx_distinct_buyers_daily": marts.approx_distinct_buyers_daily,
     "approx_order_value_quantiles": marts.approx_order_value_quantiles,
     "heavy_hitter_products": marts.heavy_hitter_products,

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 # Two-digit years below the pivot read as 20yy, the others as 19yy.
 YEAR_PIVOT = 69
 
-_INT_ITEM = r'\s*(-?[0-9]+|"-?[0-9]+")\s*'
+_INT_ITEM = r'\s*+(?:-?[0-9]++|"-?[0-9]++")\s*+'
 # A bracketed list of integers, each optionally double-quoted: [7, 3], ["7"], [].
-BRACKETED_INT_LIST = r"^\s*\[(" + _INT_ITEM + r"(," + _INT_ITEM + r")*|\s*)\]\s*$"
+# The possessive repeat never backtracks, so a list of any length is matched without deep recursion.
+BRACKETED_INT_LIST = r"^\s*\[(?:" + _INT_ITEM + r"(?:," + _INT_ITEM + r")*+|\s*)\]\s*$"
 
 
 def _col(c: str | Column) -> Column:

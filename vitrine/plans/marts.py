@@ -7,7 +7,8 @@ product:
 
 - closed versions are expanded to the days they cover and joined on
   ``(product_id, day)``, then filtered to the one version containing the
-  line's time (versions tile time, so at most one matches);
+  line's time (versions tile time, so at most one matches), broadcast after the
+  same check as below;
 - the open version (one per product) is joined on ``product_id`` alone,
   broadcast after a row-count check.
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import ntz
 from vitrine.operators.joins import join_dimension
+from vitrine.operators.keyed import snapshot
 from vitrine.plans.prices import price_history
 from vitrine.plans.users import current_user_rows
 from vitrine.sources.files import operational
@@ -42,7 +44,8 @@ def price_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
     """
     lines = lines.where(F.col("creation_time").isNotNull())
     open_end = ntz(OPEN_END_TEXT)
-    hist = history.select("product_id", "price", "record_start", "record_end")
+    # Read three times below, and computed once.
+    hist = snapshot(history.select("product_id", "price", "record_start", "record_end"))
     closed = hist.where(F.col("record_end") != open_end).select(
         F.col("product_id").alias("_cp"), F.col("price").alias("_cprice"),
         F.col("record_start").alias("_cs"), F.col("record_end").alias("_ce"),
@@ -54,11 +57,10 @@ def price_lines(lines: DataFrame, history: DataFrame) -> DataFrame:
     # One open version per product: broadcast after a size check, so the
     # lines are not shuffled again by product (a best seller would skew it).
     with_open = join_dimension(lines, opened, (F.col("product_id") == F.col("_op")) & (F.col("_os") <= t))
-    with_closed = with_open.join(
-        closed,
+    with_closed = join_dimension(
+        with_open, closed,
         (F.col("product_id") == F.col("_cp")) & (F.to_date(t) == F.col("_cd"))
-        & (F.col("_cs") <= t) & (t < F.col("_ce")),
-        "left")
+        & (F.col("_cs") <= t) & (t < F.col("_ce")))
     unit = F.coalesce(F.col("_cprice"), F.col("_oprice"))
     return with_closed.select(
         "order_id", "product_id", "product_quant", "creation_time",
@@ -244,7 +246,7 @@ def approx_distinct_buyers_daily(spark: SparkSession, tables_dir: str, rsd: floa
         F.approx_count_distinct("user_id", rsd).alias("buyers"))
 
 
-def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile of order value (rank error ``1/accuracy``)."""
     amounts = order_amounts(priced_lines(spark, tables_dir)).where(F.col("amount").isNotNull())
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
@@ -264,3 +266,25 @@ def heavy_hitter_products(spark: SparkSession, tables_dir: str, share: float = 0
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
     total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
     return counts.where(F.col("lines_estimate") >= F.lit(share * total))
+
+
+def seller_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, units and revenue per day and supplying seller, with the seller's risk score at that day's end.
+
+    Lines from the shop's own stock have no seller and form one group. A day's lines, units
+    and revenue add up to those of ``daily_sales``.
+    """
+    from vitrine.plans.sellers import seller_snapshots
+    sellers = operational(spark, tables_dir, "line_sellers").select("order_id", "product_id", "seller_id").distinct()
+    sales = (priced_lines(spark, tables_dir).join(sellers, ["order_id", "product_id"], "left")
+             .groupBy(F.to_date("creation_time").alias("sale_date"), "seller_id")
+             .agg(F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("product_quant"), F.lit(0)).alias("units"),
+                  F.sum("line_amount").alias("revenue")))
+    scores = seller_snapshots(spark, tables_dir).select("seller_id", "insertion_ts", "risk_score")
+    # One row per day and seller meets the few snapshots of that seller, not the lines.
+    scored = (sales.select("sale_date", "seller_id").join(scores, "seller_id")
+              .where(F.col("insertion_ts") <= F.date_add("sale_date", 1).cast("timestamp_ntz"))
+              .groupBy("sale_date", "seller_id")
+              .agg(F.max(F.struct("insertion_ts", "risk_score")).alias("last")))
+    return (sales.join(scored, ["sale_date", "seller_id"], "left")
+            .select("sale_date", "seller_id", "lines", "units", "revenue", F.col("last.risk_score").alias("risk_score")))

@@ -85,6 +85,22 @@ def products_daily_replay(spark: SparkSession, tables_dir: str, first: str | Non
     return wh.read_target("products")
 
 
+def reload_product_days(spark: SparkSession, tables_dir: str, last: str = "2022-10-15 00:00:00",
+                        missed: str = "2022-09-24 00:00:00", repeated: str = "2022-08-25 00:00:00") -> DataFrame:
+    """The history after daily loads up to ``last`` of which one is missed, then made up for, and one is rerun.
+
+    Equals the history of loading every day once and in order.
+    """
+    from vitrine.plans.warehouse import load_products_step, new_warehouse
+    wh = new_warehouse(spark, "products-reload")
+    states = price_states(spark, tables_dir).where(F.col("insertion_ts") <= F.lit(last).cast("timestamp_ntz"))
+    days = sorted(r[0].strftime("%Y-%m-%d %H:%M:%S") for r in states.select("insertion_ts").distinct().collect())
+    for day in [*[d for d in days if d != missed], *[d for d in (missed, repeated) if d in days]]:
+        wh.stage_overwrite("products", states.where(F.col("insertion_ts") == F.lit(day).cast("timestamp_ntz")), day)
+        load_products_step(wh, day, known_nonempty=True)
+    return wh.read_target("products")
+
+
 def price_grid_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The version in effect at the end of each day, for every product.
 

@@ -102,6 +102,10 @@ def action_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped.where(F.col("variants") >= 2)
 
 
+# White space of any kind around a text, no-break spaces included.
+OUTER_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
+
+
 def duplicate_product_map(catalog: DataFrame) -> DataFrame:
     """``(old_id, new_id)`` for products whose trimmed, lower-cased names are equal.
 
@@ -109,7 +113,7 @@ def duplicate_product_map(catalog: DataFrame) -> DataFrame:
     One row per catalog product, grouped by name (a dimension-sized shuffle).
     """
     named = catalog.where(F.col("name").isNotNull()).select(
-        "product_id", F.lower(F.trim(F.col("name"))).alias("_name"))
+        "product_id", F.lower(F.regexp_replace("name", OUTER_SPACE, "")).alias("_name"))
     smallest = named.groupBy("_name").agg(F.min("product_id").alias("new_id"))
     return named.join(smallest, "_name").select(F.col("product_id").alias("old_id"), "new_id") \
         .where(F.col("old_id") != F.col("new_id"))
@@ -140,3 +144,17 @@ def remapped_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     prices = check_foreign_key(remapped["price_updates"], catalog, "product_id") \
         .select(F.lit("price_updates").alias("table_name"), "product_id")
     return lines.unionByName(prices).groupBy("table_name", "product_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and days of which rows were captured only after the day's extract had run, at the next midnight.
+
+    Rerunning a day's extract at or after ``last_captured`` misses nothing.
+    """
+    log = operational(spark, tables_dir, "capture_log").where(F.col("row_time").isNotNull())
+    day = F.to_date("row_time")
+    late = F.col("captured_at") > F.date_add(day, 1).cast("timestamp_ntz")
+    return (log.groupBy("table_name", day.alias("day"))
+            .agg(F.sum("row_count").alias("rows"), F.sum(F.when(late, F.col("row_count"))).alias("late_rows"),
+                 F.max(F.when(late, F.col("captured_at"))).alias("last_captured"))
+            .where(F.col("last_captured").isNotNull()))

@@ -15,15 +15,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions import batch_of, day_key, ntz
-from vitrine.operators.keyed import LoadSequence, latest_by_key, stamp_daily_batches
+from vitrine.operators.keyed import LoadSequence, latest_by_key, snapshot, stamp_daily_batches
 from vitrine.operators.transform import incremental_filter, nest_items
 from vitrine.session import fresh_work_dir, run_concurrently
 from vitrine.sources.files import operational
-from vitrine.sources.layers import Warehouse, day_of
+from vitrine.sources.layers import Warehouse, day_of, path_missing
 from vitrine.specs import EXTRACTS, LOAD_SEQ, OPEN_END_TEXT, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK
 
 DEFAULT_RUN = "2022-09-15 00:00:00"
@@ -175,7 +176,9 @@ class BackfillProgress:
     def finished(self, table: str) -> set[int]:
         try:
             rows = self.wh.spark.read.schema("insertion_day int").parquet(f"{self.root}/{table}").collect()
-        except Exception:
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             return set()
         return {r[0] for r in rows}
 
@@ -331,7 +334,9 @@ def open_versions_before(wh: Warehouse, day: int) -> DataFrame:
         # Listed once per warehouse handle, then kept up to date by the writer.
         try:
             files = wh.spark.read.schema(schema_ddl).parquet(root).inputFiles()
-        except Exception:
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             files = []
         days = {int(f.split("/run_day=", 1)[1].split("/", 1)[0]) for f in files if "/run_day=" in f}
         wh._open_snapshot_days = days
@@ -346,7 +351,8 @@ def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = Fals
 
     Reads only the previous run's open-version snapshot (one row per product)
     and the day's batch, never the whole history; appends the closed and new
-    versions to the history and writes this run's snapshot.
+    versions to the history and writes this run's snapshot. A day that is rerun or
+    loaded late goes through ``reload_products`` instead.
     """
     from vitrine.operators.history import scd2_daily_step
     staged = wh.stage_batch("products", job_time)
@@ -354,6 +360,9 @@ def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = Fals
         return
     day = day_of(job_time)
     previous = open_versions_before(wh, day)
+    if any(d >= day for d in wh._open_snapshot_days):
+        reload_products(wh, staged)
+        return
     rows = scd2_daily_step(previous, staged.drop("insertion_ts", STAGE_PARTITION), "product_id", "update_ts",
                            ["price", "name"], job_time)
     rows = rows.select(*HISTORY_COLUMNS)
@@ -370,6 +379,24 @@ def load_products_step(wh: Warehouse, job_time: str, known_nonempty: bool = Fals
     wh._open_snapshot_days.add(day)
 
 
+def reload_products(wh: Warehouse, staged: DataFrame) -> None:
+    """Merge a batch into a product history that already holds this or a later day.
+
+    The versions of the touched products are derived anew from all their states, so
+    nothing newer is undone; other products stay as they are. The latest snapshot of
+    open versions, from which the next run goes on, is brought up to date.
+    """
+    from vitrine.operators.history import build_versions, current_versions, scd2_merge
+    pick = ["price", "name"]
+    batch = build_versions(staged.drop(STAGE_PARTITION), "product_id", "update_ts", pick).select(*HISTORY_COLUMNS)
+    merged = snapshot(scd2_merge(wh.read_target("products"), batch, "product_id", pick).select(*HISTORY_COLUMNS))
+    latest = max(wh._open_snapshot_days)
+    others = open_versions_before(wh, latest + 1).join(merged.select("product_id").distinct(), "product_id", "left_anti")
+    opened = snapshot(others.select(*HISTORY_COLUMNS).unionByName(current_versions(merged)))
+    wh.append_target("products", merged)
+    opened.write.mode("overwrite").parquet(f"{wh.root}/target/{OPEN_SNAPSHOTS}/run_day={latest}")
+
+
 def load_sellers_step(wh: Warehouse, job_time: str) -> None:
     from vitrine.plans.sellers import seller_rows
     staged = wh.stage_batch("sellers", job_time)
@@ -385,8 +412,13 @@ def warehouse_run(wh: Warehouse, source: SourceReader, responses: DataFrame, job
     run_concurrently(
         [(lambda t=t: wh.stage_overwrite(t, extract_window(source, t, lo, job_time), job_time)) for t in STAGE_TABLES]
         + [lambda: stage_responses(wh, responses, job_time)])
+    def promote(table: str, stage_table: str) -> None:
+        staged = wh.stage_batch(stage_table, job_time)
+        if not staged.isEmpty():
+            load_batch(wh, table, staged)
+
     run_concurrently(
-        [(lambda t=t, s=s: load_batch(wh, t, wh.stage_batch(s, job_time)))
+        [(lambda t=t, s=s: promote(t, s))
          for t, s in (("users", "users"), ("user_actions", "user_actions"), ("orders", "order_items"))]
         + [lambda: load_products_step(wh, job_time), lambda: load_sellers_step(wh, job_time)])
 
@@ -419,7 +451,9 @@ class RunLog:
     def finished(self) -> set[str]:
         try:
             return {r[0] for r in self.wh.spark.read.schema("run_time string").parquet(self.path).collect()}
-        except Exception:
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             return set()
 
     def record(self, run_time: str) -> None:

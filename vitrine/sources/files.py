@@ -28,6 +28,8 @@ OPERATIONAL_SCHEMAS = {
     "order_lines": "order_id bigint, product_id bigint, product_quant int, creation_time timestamp_ntz",
     "order_actions": "user_id bigint, order_id bigint, action string, action_time timestamp_ntz",
     "price_updates": "product_id bigint, name string, price bigint, update_ts timestamp_ntz",
+    "line_sellers": "order_id bigint, product_id bigint, seller_id bigint",
+    "capture_log": "table_name string, row_id bigint, row_time timestamp_ntz, captured_at timestamp_ntz, row_count bigint",
     "seller_responses": "run_ts timestamp_ntz, feed string, fetched_at timestamp_ntz, body string",
 }
 

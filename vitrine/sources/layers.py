@@ -35,6 +35,11 @@ def day_of(job_time: str) -> int:
     return int(job_time[:10].replace("-", ""))
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing was written there yet; all else is a real failure."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 class Warehouse:
     """The three layers under one root folder.
 
@@ -70,7 +75,9 @@ class Warehouse:
     def _read_pointer(self, table: str) -> str | None:
         try:
             row = self.spark.read.text(self._pointer(table)).first()
-        except Exception:
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             return None
         return row[0] if row else None
 
@@ -143,7 +150,7 @@ class Warehouse:
                     continue
                 if not self._exists(loc):
                     empty = self.spark.createDataFrame([], spec.schema)
-                    writer = empty.write.mode("overwrite")
+                    writer = empty.write  # fails rather than replacing what is there
                     if spec.partition_cols:
                         writer = writer.partitionBy(*spec.partition_cols)
                     writer.parquet(loc)
@@ -156,10 +163,13 @@ class Warehouse:
         return created
 
     def _exists(self, loc: str) -> bool:
+        """Whether a location exists. No file is opened: unreadable ones count, and are never replaced."""
         try:
-            self.spark.read.parquet(loc).limit(0).collect()
+            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(loc)
             return True
-        except Exception:
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
             return False
 
     # -- reads ---------------------------------------------------------------
@@ -175,7 +185,7 @@ class Warehouse:
         try:
             return reader.parquet(loc)
         except AnalysisException as e:
-            if "PATH_NOT_FOUND" not in str(e):
+            if not path_missing(e):
                 raise
             # A table nothing was written to yet reads as empty.
             return self.spark.createDataFrame([], spec.schema)
@@ -183,11 +193,17 @@ class Warehouse:
     def stage_batch(self, table: str, job_time: str) -> DataFrame:
         """Exactly one staged batch: ``insertion_ts = T``.
 
-        The day predicate prunes partitions; the timestamp predicate keeps only
-        the batch of that exact run time.
+        Reads the folder of T's day alone, so the cost does not grow with the days stored.
         """
-        return (self.read("stage", table)
-                .where((F.col(STAGE_PARTITION) == day_of(job_time)) & (F.col("insertion_ts") == ntz(job_time))))
+        spec, loc = self.spec("stage", table), self.path("stage", table)
+        try:
+            day = (self.spark.read.schema(spec.schema).option("basePath", loc)
+                   .parquet(f"{loc}/{STAGE_PARTITION}={day_of(job_time)}"))
+        except AnalysisException as e:
+            if not path_missing(e):
+                raise
+            return self.spark.createDataFrame([], spec.schema)
+        return day.where(F.col("insertion_ts") == ntz(job_time))
 
     def read_target(self, table: str) -> DataFrame:
         """A target read deduplicated: the latest load per key.
