@@ -9,7 +9,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from vitrine.plans import archive, marts, prices, quality, scoring, sellers, users, warehouse
+from vitrine.plans import archive, customers, demand, marts, prices, quality, scoring, sellers, users, warehouse
 from vitrine.session import build_session
 from vitrine.streaming import jobs as streaming_jobs
 
@@ -70,6 +70,9 @@ JOBS = {
     "approx_distinct_buyers_daily": marts.approx_distinct_buyers_daily,
     "approx_order_value_quantiles": marts.approx_order_value_quantiles,
     "heavy_hitter_products": marts.heavy_hitter_products,
+    "customer_segments": customers.customer_segments,
+    "price_change_effect": demand.price_change_effect,
+    "demand_forecast": demand.demand_forecast,
     "cancel_risk_scores": scoring.cancel_risk_scores,
     "stream_order_items_to_stage": streaming_jobs.stream_order_items_to_stage,
     "stream_orders_upsert": streaming_jobs.stream_orders_upsert,
