@@ -90,13 +90,13 @@ def test_load_writes_nothing_when_invalid_and_everything_when_clean(spark, tmp_p
         "product_catalog": frame(spark, "product_catalog", [(1, "milk", 10)]),
     }
     written = []
-    A.load_archives(A.build_source_tables(good, freeze=True), lambda name, df: written.append((name, df.count())))
+    A.load_archives(A.build_source_tables(good, freeze=True), lambda tables: written.extend((name, df.count()) for name, df in tables.items()))
     # Parents come first; user 2 is a placeholder, so the action resolves.
     assert [n for n, _ in written] == ["users", "orders", "products", "order_items", "user_actions"]
     bad = dict(good, product_catalog=frame(spark, "product_catalog", [(1, "milk", -1)]))
     written.clear()
     with pytest.raises(A.ArchiveLoadError):
-        A.load_archives(A.build_source_tables(bad), lambda name, df: written.append(name))
+        A.load_archives(A.build_source_tables(bad), lambda tables: written.extend(tables))
     assert written == []
 
 

@@ -66,6 +66,28 @@ def parse_int_list(c: str | Column, element_type: str = "bigint") -> Column:
         _fail_unless(raw.rlike(BRACKETED_INT_LIST), parsed, "malformed integer list", raw))
 
 
+def is_short_date(c: str | Column) -> Column:
+    """Whether ``parse_short_date`` can parse a text; NULL can be parsed."""
+    return _col(c).isNull() | F.try_to_date(_col(c), "d/M/yy").isNotNull()
+
+
+def is_short_timestamp(c: str | Column) -> Column:
+    """Whether ``parse_short_timestamp`` can parse a text; NULL can be parsed."""
+    return _col(c).isNull() | F.try_to_timestamp(_col(c), F.lit("d/M/yy H:mm")).isNotNull()
+
+
+def is_int_list(c: str | Column, element_type: str = "bigint") -> Column:
+    """Whether ``parse_int_list`` can parse a text; NULL can be parsed."""
+    parsed = F.from_json(F.translate(_col(c), '"', ""), f"array<{element_type}>")
+    whole = F.coalesce(~F.exists(parsed, lambda x: x.isNull()), F.lit(False))  # numbers too large come out as NULL
+    return _col(c).isNull() | (_col(c).rlike(BRACKETED_INT_LIST) & whole)
+
+
+def is_integer(c: str | Column) -> Column:
+    """Whether a text is a whole number that fits a bigint; NULL is one."""
+    return _col(c).isNull() | _col(c).try_cast("bigint").isNotNull()
+
+
 def day_key(c: str | Column) -> Column:
     """``yyyyMMdd`` of a date or timestamp as an integer partition key."""
     d = _col(c)

@@ -103,8 +103,11 @@ def max_key(df: DataFrame, key: str) -> int | None:
     return df.agg(F.max(key)).first()[0]
 
 
-def fill_key_gaps(df: DataFrame, key: str, start: int = 1, max_placeholders: int | None = None) -> DataFrame:
-    """Keep rows with ``start <= key <= max(key)`` and add an all-NULL row per missing id.
+def fill_key_gaps(df: DataFrame, key: str, start: int = 1, max_placeholders: int | None = None,
+                  last: int | None = None) -> DataFrame:
+    """Keep rows with ``start <= key <= last`` and add an all-NULL row per missing id.
+
+    ``last`` is the table's greatest key unless given.
 
     Rather than left-joining the whole table to the id range, only the distinct
     keys take part in an anti join against the range; the wide rows are never
@@ -113,7 +116,7 @@ def fill_key_gaps(df: DataFrame, key: str, start: int = 1, max_placeholders: int
     of generating an unexpected number of rows.
     """
     spark = df.sparkSession
-    top = max_key(df, key)
+    top = max_key(df, key) if last is None else last
     if top is None or top < start:
         return df.where(F.lit(False))
     kept = df.where((F.col(key) >= start) & (F.col(key) <= top))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrine.operators.keyed import LoadSequence
 from vitrine.session import table_path
 from vitrine.specs import schema
 
@@ -80,6 +81,39 @@ def read_archive(spark: SparkSession, location: str, name: str, fmt: str | None
     return raw.select(cols)
 
 
+def export_text(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A CSV export exactly as written, all columns as text; empty text is NULL.
+
+    Lines with too few or too many fields come back whole in ``malformed``. Quoted text may
+    hold line breaks, so each file is read by one task: keep large exports in many files.
+    """
+    columns = _text_schema(ARCHIVE_SCHEMAS[name])
+    raw = (spark.read.schema(T.StructType([*columns.fields, T.StructField("malformed", T.StringType())]))
+           .option("header", True).option("escape", '"').option("encoding", "UTF-8")
+           .option("multiLine", True).option("lineSep", "\n")
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "malformed").csv(path))
+    return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns.names], "malformed")
+
+
+def publish_tables(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+    """Write tables into a new folder under ``root`` and show them to readers all at once.
+
+    Readers (``published``) see a load only once its last table is written; before that, or
+    if the load fails, they see the previous one. Returns the new folder.
+    """
+    load = LoadSequence.next()
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/load={load}/{name}")
+    spark.createDataFrame([(load,)], "load bigint").coalesce(1).write.mode("append").parquet(f"{root}/finished")
+    return f"{root}/load={load}"
+
+
+def published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the latest finished load."""
+    load = spark.read.schema("load bigint").parquet(f"{root}/finished").agg(F.max("load")).first()[0]
+    return spark.read.parquet(f"{root}/load={load}/{name}")
+
+
 def archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An archive from a folder of Parquet tables."""
     return read_archive(spark, table_path(tables_dir, name), name, "parquet")
