@@ -46,6 +46,8 @@ STEM_VOTERS = 24
 STEM_BYTES = range(4, 9)
 # Voters whose votes correlate beyond this within a class count as one.
 MAX_CORRELATION = 0.3
+# Share of people's labels that are taken to be right.
+REVIEW_ACCURACY = 0.95
 HELD_OUT_FOLDS = 5
 
 
@@ -68,10 +70,13 @@ class LabelModel:
     abstains: insults of one language say nothing about texts in another. Only that no
     voter fires at all counts, as a vote of its own. Voters that still correlate within a
     class are grouped; those of a group that fire together count once, by their mean.
+    ``reviewed`` holds the labels that people gave, 1 or 0, or 0.5 for rows without one:
+    a further voter, which is right in ``REVIEW_ACCURACY`` of its votes.
     """
 
-    def __init__(self, votes: np.ndarray, rates: np.ndarray, toxic_share: float, rounds: int = 20):
+    def __init__(self, votes: np.ndarray, rates: np.ndarray, toxic_share: float, reviewed: np.ndarray, rounds: int = 20):
         self.votes, self.rates, self.share = votes.astype(float), rates, toxic_share
+        self.review = (2 * reviewed - 1) * np.log(REVIEW_ACCURACY / (1 - REVIEW_ACCURACY))
         self.groups = np.eye(votes.shape[1])  # one row for each voter, one column for each group
         for _ in range(2):
             for _ in range(rounds):
@@ -83,7 +88,7 @@ class LabelModel:
     def _posterior(self) -> np.ndarray:
         evidence = np.log(self.rates[1] / self.rates[0])
         by_group = (self.votes * evidence) @ self.groups / np.maximum(self.votes @ self.groups, 1)
-        return sigmoid(np.log(self.share / (1 - self.share)) + by_group.sum(axis=1))
+        return sigmoid(np.log(self.share / (1 - self.share)) + by_group.sum(axis=1) + self.review)
 
     def _correlated(self) -> np.ndarray:
         group = np.arange(self.votes.shape[1])
@@ -197,7 +202,7 @@ def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float],
     votes = np.column_stack([votes, ~votes.any(axis=1)])
     guess = firing_rates(votes[labelled].astype(float), toxic[labelled])
     share = float(np.clip(toxic[labelled].mean(), 0.001, 0.5))
-    weights = fit_linear(present, LabelModel(votes, guess, share).posterior)
+    weights = fit_linear(present, LabelModel(votes, guess, share, np.where(labelled, toxic, 0.5)).posterior)
     return dict(zip(terms, weights[:-1].tolist())), float(weights[-1])
 
 
