@@ -202,3 +202,31 @@ def test_products_loaded_late_or_again_keep_one_history(spark, small_dir):
     want = build_versions(stamp_daily_batches(states, "update_ts"), "product_id", "update_ts", ["price", "name"])
     assert sorted(map(tuple, got.select(*want.columns).collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert price_history(spark, small_dir).count() > want.count()
+
+
+def test_compaction_sizes_buckets_by_the_data(spark, tmp_path, monkeypatch):
+    from vitrine.sources import layers
+    wh = layers.Warehouse(spark, str(tmp_path / "wh"), target_buckets=2)
+    rows = spark.range(5000).selectExpr(
+        "id AS user_id", "timestamp_ntz'1990-01-01' AS birth_date", "'male' AS gender", "date'2022-09-01' AS reg_date",
+        "timestamp_ntz'2022-09-01' AS update_ts", "timestamp_ntz'2022-09-02' AS insertion_ts")
+    wh.append_target("users", rows)
+    monkeypatch.setattr(layers, "BUCKET_BYTES", 4096)
+    W.compact(wh, "users")
+    # Opened again with an empty catalog, the table is read with the same buckets.
+    again = layers.Warehouse(spark, wh.root, namespace_prefix="again_", target_buckets=2)
+    for handle in (wh, again):
+        described = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE EXTENDED {handle.target_table('users')}").collect()}
+        assert int(described["Num Buckets"]) > 2
+        assert handle.read_target("users").count() == 5000
+    W.compact(wh, "users")
+    assert wh.read_target("users").count() == 5000
+
+
+def test_targets_load_what_was_staged(spark, small_dir, tmp_path):
+    from vitrine.sources.layers import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    states = W.all_batches(spark, small_dir, "users")
+    wh.stage_overwrite_days("users", states.where("user_id % 2 = 0"), [])
+    W.load_batch(wh, "users", wh.read("stage", "users"))
+    assert {r[0] % 2 for r in wh.read_target("users").select("user_id").collect()} == {0}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from vitrine.operators.history import as_of, build_versions, current_versions, neighbor
 from vitrine.operators.keyed import stamp_daily_batches
 from vitrine.sources.files import operational
+from vitrine.specs import STAGE_PARTITION
 
 DEFAULT_AS_OF = "2022-09-30 12:00:00"
 # Among states sharing (product_id, update_ts), the greatest price, then name, wins.
@@ -30,14 +31,16 @@ def price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The product history target after loading every batch.
+    """The product history target after staging and loading every batch.
 
-    Versions are appended to an empty target and read back latest per
+    Versions of the staged states are appended to an empty target and read back latest per
     ``(product_id, record_start)``.
     """
     from vitrine.plans.warehouse import new_warehouse
     wh = new_warehouse(spark, "load-products")
-    wh.append_target("products", price_history(spark, tables_dir))
+    wh.stage_overwrite_days("products", price_states(spark, tables_dir), [])
+    staged = wh.read("stage", "products").drop(STAGE_PARTITION)
+    wh.append_target("products", build_versions(staged, "product_id", "update_ts", STATE_PICK))
     return wh.read_target("products")
 
 

@@ -273,14 +273,15 @@ def all_batches(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 
 
 def _load_all(spark: SparkSession, tables_dir: str, table: str, stage_table: str) -> DataFrame:
-    """Load every daily batch of a source into an empty target; read it back.
+    """Stage every daily batch of a source and load what was staged into an empty target; read it back.
 
-    All batches go in as one append: since the target read orders loads by
-    ``insertion_ts`` first, this equals appending the batches one by one in
+    All batches go in as one append that keeps them apart by ``insertion_ts``: since the
+    target read orders loads by it first, this equals appending the batches one by one in
     order of ``T``.
     """
     wh = new_warehouse(spark, f"load-{table}")
-    load_batch(wh, table, all_batches(spark, tables_dir, stage_table))
+    wh.stage_overwrite_days(stage_table, all_batches(spark, tables_dir, stage_table), [])
+    load_batch(wh, table, wh.read("stage", stage_table))
     return wh.read_target(table)
 
 

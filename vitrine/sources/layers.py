@@ -14,6 +14,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import threading
 from collections.abc import Iterable
 
@@ -26,8 +27,9 @@ from vitrine.operators.keyed import LoadSequence, latest_by_key
 from vitrine.specs import LOAD_SEQ, SOURCE, STAGE, STAGE_PARTITION, TARGET, TARGET_TIE_BREAK, TableSpec
 
 LAYERS = {"source": SOURCE, "stage": STAGE, "target": TARGET}
-# Buckets per target table; size it so one bucket of the largest target fits a task.
+# Buckets of a new target table; compaction sets their number anew by the size of the table.
 TARGET_BUCKETS = 16
+BUCKET_BYTES = 256 << 20
 
 
 def day_of(job_time: str) -> int:
@@ -97,20 +99,25 @@ class Warehouse:
 
     def _create_target(self, name: str, table: str, location: str) -> None:
         spec = self.spec("target", table)
+        # A compacted target's folder name ends in its number of buckets, so a fresh catalog finds it again.
+        counted = re.search(r"@\d+-(\d+)$", location)
+        buckets = int(counted[1]) if counted else self.target_buckets
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace('target')}`")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet "
-            f"CLUSTERED BY ({', '.join(spec.key)}) INTO {self.target_buckets} BUCKETS LOCATION '{location}'")
+            f"CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS LOCATION '{location}'")
 
     def rewrite_target(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as the target's new content in a new location; switch readers.
 
-        The old files are left where they are, so readers that planned against
-        them keep working. Returns the new location.
+        The number of buckets follows from the size of the old files, about ``BUCKET_BYTES``
+        each, so that reading one always fits a task. The old files are left where they
+        are, so readers that planned against them keep working. Returns the new location.
         """
         spec = self.spec("target", table)
         seq = LoadSequence.next()
-        location = f"{self.root}/target/{table}@{seq}"
+        stored = int(self.read("target", table)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        location = f"{self.root}/target/{table}@{seq}-{max(self.target_buckets, -(-stored // BUCKET_BYTES))}"
         staging = f"`{self.namespace('target')}`.`{table}__{seq}`"
         self._create_target(staging, table, location)
         rows.select(*[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns]).write.insertInto(staging)
@@ -245,25 +252,26 @@ class Warehouse:
         spec = self.spec("stage", table)
         out = batches.withColumn(STAGE_PARTITION, day_key("insertion_ts")).select(
             *[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
-        # The set of days with data is a distinct over one narrow column,
-        # combined map-side; it decides which days must be cleared.
-        present = {r[0] for r in out.select(STAGE_PARTITION).distinct().collect()}
+        before = self.stored_files(table) if days else {}
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy(STAGE_PARTITION).parquet(self.path("stage", table)))
-        self.clear_stage_days(table, sorted(set(days) - present))
+        # A day that had files and still has the same ones got no rows in this write.
+        if stale := set(days) & before.keys():
+            after = self.stored_files(table)
+            self.clear_stage_days(table, [d for d in stale if before[d] == after.get(d)])
 
-    def stored_days(self, table: str) -> set[int]:
-        """Days of a stage table that hold files (from the file listing, no job)."""
+    def stored_files(self, table: str) -> dict[int, set[str]]:
+        """Files of each stored day of a stage table (from the file listing, no job)."""
         marker = f"/{STAGE_PARTITION}="
-        days = set()
+        days = {}
         for f in self.read("stage", table).inputFiles():
             if marker in f:
-                days.add(int(f.split(marker, 1)[1].split("/", 1)[0]))
+                days.setdefault(int(f.split(marker, 1)[1].split("/", 1)[0]), set()).add(f)
         return days
 
     def clear_stage_days(self, table: str, days: Iterable[int]) -> None:
         """Empty the given day partitions of a stage table (those holding files)."""
-        stale = sorted(set(days) & self.stored_days(table))
+        stale = sorted(set(days) & self.stored_files(table).keys())
         empty = self.spark.createDataFrame([], self.spec("stage", table).schema).drop(STAGE_PARTITION)
         for day in stale:
             empty.write.mode("overwrite").parquet(f"{self.path('stage', table)}/{STAGE_PARTITION}={day}")
