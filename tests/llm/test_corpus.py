@@ -266,6 +266,21 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.doc_id: round(r.score, 9) for r in again} == {r.doc_id: round(r.score, 9) for r in rows}
 
 
+def test_few_labels_in_a_large_corpus_all_count(spark, monkeypatch):
+    """Made-up corpus of which one document in twenty has a label."""
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 300)
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(300)]
+    toxic = {i: int(i % 3 == 0) for i in range(6_000)}
+    docs = [(i, " ".join(rng.choices(words, k=30) + ["zorkwa"] * toxic[i])) for i in toxic]
+    table = spark.createDataFrame(docs, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, toxic[i]) for i in range(0, 6_000, 20)], "doc_id bigint, toxic int")
+    known = toxicity.training_sample(table, labels).where("toxic IS NOT NULL").count()
+    assert known == labels.where(~toxicity.is_held_out(labels.doc_id)).count()
+    rows = toxicity.score_toxicity(table, labels).where("held_out").collect()
+    assert np.mean([r.predicted == toxic[r.doc_id] for r in rows]) > 0.97
+
+
 def test_toxicity_of_odd_rows(spark, make_docs, odd_rows):
     labels = spark.createDataFrame([(4, None, None), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
     rows = toxicity.score_toxicity(make_docs(odd_rows, toxic=3, score="x"), labels).collect()

@@ -37,7 +37,7 @@ PATTERNS = {
 }
 _LIST_OF = {word.encode(): k for k, words in enumerate(LEXICONS.values()) for word in words.split()}
 
-# Documents that train the model, taken by hashed id, at most about so many.
+# Documents that train the model, taken by hashed id: at most about so many with a label, and as many without.
 TRAINING_ROWS = 20_000
 # Words and stems that the classifier weighs, and how many of them become voters.
 VOCABULARY = 300
@@ -163,15 +163,28 @@ def choose_voters(present: np.ndarray, toxic: np.ndarray) -> list[int]:
     return chosen
 
 
-def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float], float]:
-    """Weights of terms, and the intercept, from at most about ``TRAINING_ROWS`` documents."""
-    fraction = int(1_000_000 * min(1, TRAINING_ROWS / max(docs.count(), 1)))
+def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts to learn from and their ``toxic`` labels, NULL where nobody gave one.
+
+    Labelled and other documents are sampled apart, each up to about ``TRAINING_ROWS``, so
+    that a few labels in a large corpus all count.
+    """
+    def chosen(df, total):
+        share = int(10 ** 12 * min(1, TRAINING_ROWS / max(total, 1)))
+        return df.where(~is_held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 12)) < share))
 
-    def chosen(df):
-        return df.where(~is_held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < fraction))
+    texts, ids = id_and_text(docs), docs.select("doc_id")
+    known = (labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id")
+             .agg(F.max("toxic").alias("toxic")).join(ids, "doc_id", "left_semi"))
+    labelled = texts.join(F.broadcast(chosen(known, known.count())), "doc_id")
+    total = docs.count()
+    others = chosen(texts, total).join(F.broadcast(chosen(known, total).select("doc_id")), "doc_id", "left_anti")
+    return labelled.select("text", "toxic").unionByName(others.select("text"), allowMissingColumns=True)
 
-    known = chosen(labels).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = chosen(id_and_text(docs)).join(F.broadcast(known), "doc_id", "left").select("text", "toxic")
+
+def learn_terms(docs: DataFrame, labels: DataFrame) -> tuple[dict[bytes, float], float]:
+    """Weights of terms, and the intercept, from a sample of bounded size."""
+    sample = training_sample(docs, labels)
     terms = telling_terms(sample.where("toxic IS NOT NULL"))
     if not terms:
         return {}, -5.0
