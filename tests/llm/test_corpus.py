@@ -60,7 +60,8 @@ def test_packed_sequences(make_docs, odd_rows, corpus):
     library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
     library.encode_special_tokens = True
     some = [(1_000 + i, t) for i, t in list(corpus[1].items())[:60]]
-    rows = packing.pack_documents(make_docs(odd_rows + some, piece=1, sequence_id="x"), 256, TOKENIZERS).collect()
+    docs = make_docs(odd_rows + some, piece=1, sequence_id="x")
+    rows = packing.packing_report(docs, 256, TOKENIZERS).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         pieces[r.doc_id].append(r)
@@ -78,7 +79,22 @@ def test_packed_sequences(make_docs, odd_rows, corpus):
         assert [o for o, _ in places] == np.cumsum([0] + [n for _, n in places])[:-1].tolist()
         assert sum(n for _, n in places) <= 256
     assert len(sequences) <= -(-sum(r.length for r in rows) // 256) + 1
-    assert packing.pack_documents(make_docs(odd_rows).limit(0), 256, TOKENIZERS).count() == 0
+    assert packing.packing_report(make_docs(odd_rows).limit(0), 256, TOKENIZERS).count() == 0
+
+
+@needs_tokenizers
+def test_sequences_hold_the_texts(make_docs, corpus):
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_file(f"{TOKENIZERS}/byte_bpe_50k.json")
+    some = dict(list(corpus[1].items())[:60])
+    pieces = defaultdict(dict)
+    for row in packing.pack_documents(make_docs(some.items()), 256, TOKENIZERS).collect():
+        ids = np.frombuffer(row.ids, "<u4").tolist()
+        assert len(ids) == sum(p.length for p in row.pieces) <= 256
+        for p in row.pieces:
+            pieces[p.doc_id][p.piece] = ids[p.offset:p.offset + p.length]
+    whole = {i: [x for k in sorted(own) for x in own[k]] for i, own in pieces.items()}
+    assert {i: library.decode(ids[:-1]) for i, ids in whole.items()} == some
 
 
 @needs_tokenizers

@@ -13,9 +13,10 @@ from vitrine.llm.bins import pack
 from vitrine.llm.texts import id_and_text, sliced, type_of
 from vitrine.llm.tokens import byte_tokenizer
 
-# Documents whose pieces one task packs together. Each task leaves at most one poorly
-# filled sequence, so larger groups would save less than one sequence in ten thousand.
+# Documents, and bytes of text, whose pieces one task packs together. Each task leaves at
+# most one poorly filled sequence, so larger groups would save next to nothing.
 DOCUMENTS_PER_TASK = 40_000
+TEXT_PER_TASK = 64 << 20
 # Text tokenised at once: the more, the fewer words are encoded again.
 TOKENISED_BYTES = 16 << 20
 
@@ -56,40 +57,60 @@ def token_pieces(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0,
     return id_and_text(docs).mapInArrow(cut, schema)
 
 
-def assign_sequences(pieces: DataFrame, groups: int, max_tokens: int = 2048) -> DataFrame:
-    """Add sequence_id and offset: where each piece lies in sequences of ``max_tokens``.
+def fill_sequences(pieces: DataFrame, groups: int, max_tokens: int = 2048) -> DataFrame:
+    """Join the pieces of ``token_pieces`` into sequences of at most ``max_tokens`` ids, one row each.
 
-    Pieces need a ``length`` of at most ``max_tokens``; their other columns are kept. They
-    are dealt evenly into ``groups`` tasks, whatever their keys, and each task packs its
-    own pieces by local search. Offsets are gapless from 0 within a sequence.
+    Returns sequence_id, ids (binary, as in the pieces) and pieces: doc_id, piece, start,
+    length and offset of each, gapless from offset 0. Pieces are dealt evenly into
+    ``groups`` tasks, whatever their keys, and each task packs its own by local search.
     """
-    def place(batches):
+    def fill(batches):
         batches = list(batches)
         if not batches:
             return
-        table = pa.Table.from_batches(batches)
+        table = pa.Table.from_batches(batches).combine_chunks()
+        del batches
         length = table.column("length").to_numpy()
         bins = pack(length, max_tokens)
         order = np.argsort(bins, kind="stable")
-        before = np.cumsum(length[order]) - length[order]
-        first = np.diff(bins[order], prepend=-1) > 0
-        offset = before - np.maximum.accumulate(np.where(first, before, 0))
-        placed = table.take(pa.array(order)).append_column("sequence_id", pa.array(bins[order]))
-        yield from placed.append_column("offset", pa.array(offset)).to_batches(max_chunksize=10_000)
-
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = pieces.repartition(groups).mapInArrow(place, f"{ddl}, sequence_id bigint, offset bigint")
+        edges = np.r_[np.flatnonzero(np.diff(bins[order], prepend=-1)), len(order)]
+        for k in range(0, len(edges) - 1, 1_000):
+            first = edges[k:k + 1_001]
+            part = table.take(pa.array(order[first[0]:first[-1]])).combine_chunks()
+            ends = np.r_[0, np.cumsum(part.column("length").to_numpy())]
+            first = first - first[0]
+            offset = ends[:-1] - np.repeat(ends[first[:-1]], np.diff(first))
+            # The ids of a sequence's pieces lie side by side, so they already are the sequence.
+            data = b"".join(part.column("ids").to_pylist())
+            ids = pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [
+                None, pa.py_buffer((4 * ends[first]).astype(np.int32)), pa.py_buffer(data)])
+            names = ["doc_id", "piece", "start", "length"]
+            places = pa.StructArray.from_arrays(
+                [*(part.column(name).combine_chunks() for name in names), pa.array(offset)], names=[*names, "offset"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(k, k + len(ids))), ids, pa.ListArray.from_arrays(pa.array(first, pa.int32()), places)],
+                names=["sequence_id", "ids", "pieces"])
+
+    place = f"doc_id:{type_of(pieces, 'doc_id')},piece:int,start:bigint,length:bigint,offset:bigint"
+    filled = pieces.repartition(groups).mapInArrow(fill, f"sequence_id bigint, ids binary, pieces array<struct<{place}>>")
     of_task = F.shiftleft(F.spark_partition_id().cast("bigint"), 32)
-    return placed.withColumn("sequence_id", of_task + F.col("sequence_id"))
+    return filled.withColumn("sequence_id", of_task + F.col("sequence_id"))
 
 
 def pack_documents(docs: DataFrame, max_tokens: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every piece of every document lies, in as few sequences as the search finds.
+    """All documents as training sequences, as few as the search finds; see ``fill_sequences`` for the columns.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset. A checksum
-    stands for the ids, so that only a few numbers a piece are shuffled. An empty table
-    gives no rows; see ``token_pieces`` for NULL and empty texts and repeated rows.
+    An empty table gives no rows; see ``token_pieces`` for NULL and empty texts and
+    repeated rows.
     """
-    pieces = token_pieces(docs, max_tokens, tokenizer_dir=tokenizer_dir).select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return assign_sequences(pieces, docs.count() // DOCUMENTS_PER_TASK + 1, max_tokens)
+    size = docs.agg(F.count("*").alias("rows"), F.sum(F.octet_length(F.col("text").cast("string"))).alias("bytes")).first()
+    groups = max(size.rows // DOCUMENTS_PER_TASK, (size.bytes or 0) // TEXT_PER_TASK) + 1
+    return fill_sequences(token_pieces(docs, max_tokens, tokenizer_dir=tokenizer_dir), groups, max_tokens)
+
+
+def packing_report(docs: DataFrame, max_tokens: int = 2048, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document: where it lies in the sequences, and a checksum of its ids."""
+    packed = pack_documents(docs, max_tokens, tokenizer_dir).select("sequence_id", "ids", F.explode("pieces").alias("at"))
+    ids = F.substring("ids", 4 * F.col("at.offset").cast("int") + 1, 4 * F.col("at.length").cast("int"))
+    return packed.select("at.doc_id", "at.piece", "at.start", "at.length", F.crc32(ids).alias("ids_crc32"),
+                         "sequence_id", "at.offset")

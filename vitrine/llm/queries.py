@@ -15,8 +15,8 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in sequences of at most 2048 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), max_tokens=2048)
+    """Where all documents lie in sequences of at most 2048 tokens."""
+    return packing.packing_report(_table(spark, tables_dir, "documents"), max_tokens=2048)
 
 
 def dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
