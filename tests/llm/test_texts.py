@@ -161,6 +161,19 @@ def test_notices_match_a_brute_force_containment():
             assert index.search([w.encode() for w in line]) == pytest.approx(want)
 
 
+def test_notices_wrapped_over_lines(make_docs):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n"
+           "# modification, are permitted provided that the following conditions are met:")
+    mpl = ("own line\n/* This Source Code Form is subject to the terms of the Mozilla Public\n"
+           " * License, v. 2.0. If a copy of the MPL was not distributed */")
+    far = "Redistribution and use in source\n" + "other words\n" * 20 + "binary forms with or without modification are permitted"
+    whole = licenses.TEMPLATES["bsd"]
+    rows = by_id(licenses.scan_licenses(make_docs([(1, bsd), (2, mpl), (3, far), (4, f"x\n{whole}\nand so on")]))
+                 .select("doc.doc_id", "notices"))
+    assert {i: [tuple(n) for n in r.notices] for i, r in rows.items()} == {
+        1: [(0, "bsd", 1.0)], 2: [(1, "mpl-2.0", 1.0)], 3: [], 4: [(1, "bsd", 1.0)]}
+
+
 def test_license_scan_of_odd_rows(make_docs, odd_rows):
     rows = licenses.license_report(make_docs([*odd_rows, (8, "All\nRIGHTS, reserved")], notices=1, phrases=2)).collect()
     assert len(rows) == len(odd_rows) + 1

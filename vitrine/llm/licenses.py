@@ -1,9 +1,11 @@
-"""Finding licence notices: an exact set-similarity join of text lines with notice templates."""
+"""Finding licence notices: an exact set-similarity join of lines and wrapped text with notice templates."""
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from vitrine.llm.texts import id_and_text, map_texts, sliced, words_of
 # Phrases that name a licence wherever their words follow each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Notices by label; a line matches when it holds enough of a notice's words, in any order.
+# Notices by label; a line, or a stretch over several lines, matches when it holds enough of a notice's words, in any order.
 TEMPLATES = {
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
@@ -41,11 +43,12 @@ class TemplateIndex:
 
     def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float):
         self.rank = {w: k for k, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.notices, self.by_prefix = {}, {}
+        self.notices, self.by_prefix, self.reach = {}, {}, {}
         for label, template in templates.items():
             ranks = sorted({self.rank[w] for w in words_of(template)})
             needed = max(1, math.ceil(containment * len(ranks) - 1e-9))
             self.notices[label] = frozenset(ranks), needed
+            self.reach[label] = math.ceil(len(words_of(template)) / containment)
             for place, word in enumerate(ranks[:len(ranks) - needed + 1]):
                 self.by_prefix.setdefault(word, []).append((label, place))
         self.prefix_words = {w for w, k in self.rank.items() if k in self.by_prefix}
@@ -66,6 +69,37 @@ class TemplateIndex:
         return found
 
 
+    def search_stretches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """Label, first and last word, and share of notices within neighbouring words, wherever lines end.
+
+        A stretch has at most a notice's number of words over the least share, so a few
+        words more may stand between. Of stretches that overlap, the fullest counts.
+        """
+        present = {self.rank[w] for w in self.rank.keys() & set(words)}
+        labels = {label for word in present for label, _ in self.by_prefix.get(word, ())}
+        labels = sorted(k for k in labels if len(self.notices[k][0] & present) >= self.notices[k][1])
+        hits = [(at, self.rank[w]) for at, w in enumerate(words) if w in self.rank] if labels else []
+        found = []
+        for label in labels:
+            notice, needed = self.notices[label]
+            own, inside, start, best = [hit for hit in hits if hit[1] in notice], Counter(), 0, None
+            for at, word in own:
+                inside[word] += 1
+                while at - own[start][0] >= self.reach[label] or inside[own[start][1]] > 1:
+                    inside[own[start][1]] -= 1
+                    start += 1
+                share = sum(n > 0 for n in inside.values()) / len(notice)
+                if share * len(notice) < needed - 1e-9:
+                    continue
+                if best and own[start][0] > best[2]:
+                    found.append(best)
+                    best = None
+                if not best or share > best[3]:
+                    best = label, own[start][0], at, share
+            found += [best] if best else []
+        return found
+
+
 def word_frequencies(docs: DataFrame, templates: dict[str, str]) -> dict[bytes, int]:
     """How often each word of the templates occurs in the whole corpus; only these counts reach the driver."""
     wanted = sorted({w for t in templates.values() for w in words_of(t)})
@@ -93,12 +127,25 @@ def phrase_places(words: list[bytes], phrases: dict[str, str]) -> dict[str, list
     return found
 
 
+def find_notices(index: TemplateIndex, text: str, words: list[bytes]) -> list[dict]:
+    """Notices in single lines and in text that runs over line ends, each with the line where it begins."""
+    lines = [words_of(line) for line in text.split("\n")]
+    found = {(k, label): share for k, line in enumerate(lines) for label, share in index.search(line).items()}
+    ends = list(accumulate(map(len, lines)))
+    for label, first, last, share in index.search_stretches(words):
+        first, last = bisect_right(ends, first), bisect_right(ends, last)
+        line = next((k for k in range(first, last + 1) if (k, label) in found), first)
+        found[line, label] = max(share, found.get((line, label), 0.0))
+    return [{"line": line, "label": label, "share": share} for (line, label), share in sorted(found.items())]
+
+
 def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phrases: dict[str, str] | None = None,
                   containment: float = MIN_CONTAINMENT) -> DataFrame:
     """Licence notices of every document, by templates and by exact phrases.
 
     ``notices`` lists each line (from 0) that holds at least the share ``containment`` of
-    the distinct words of a template, with its label and that share. ``phrases`` lists each
+    the distinct words of a template, with its label and that share; a notice that runs
+    over line ends counts at the line where it begins. ``phrases`` lists each
     label found by an exact phrase, with its word places; a phrase may run over line ends.
     The id is in ``doc``. NULL and empty texts have neither; repeated rows are each kept.
     """
@@ -111,10 +158,8 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
             n_words, notices, places = [], [], []
             for text in batch.column("text").to_pylist():
                 words = words_of(text)
-                lines = [] if index.prefix_words.isdisjoint(words) else text.split("\n")
                 n_words.append(len(words))
-                notices.append([{"line": k, "label": label, "share": share} for k, line in enumerate(lines)
-                                for label, share in index.search(words_of(line)).items()])
+                notices.append([] if index.prefix_words.isdisjoint(words) else find_notices(index, text, words))
                 places.append([{"label": k, "places": v} for k, v in phrase_places(words, phrases).items()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(n_words, pa.int64()), pa.array(notices, NOTICES),
