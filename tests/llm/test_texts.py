@@ -110,6 +110,19 @@ def test_context_and_checksums():
     assert not pii.find_spans("see 24be64439e3e49cf46b2d7c90f3602a3, part 123-45-6789, DE88 3704 0044 0532 0130 00")
 
 
+# Made-up account numbers and credentials.
+@pytest.mark.parametrize("before, kind, value, after", [
+    ("IBAN ", "iban", "DE89 3704 0044 0532 0130 00", " BIC COBADEFF"),
+    ("REF AB12 3456 ", "iban", "DE89 3704 0044 0532 0130 00", " 17 EUR"),
+    ("", "iban", "GB82WEST12345698765432", " DE"),
+    ("password: ", "secret", "hunter2", ", thanks"),
+    ("api_key=", "secret", "a1B2" * 80, "\n"),
+])
+def test_whole_values_are_found(before, kind, value, after):
+    found = [s for s in pii.find_spans(before + value + after) if s[1] == kind]
+    assert found == [(len(before), kind, len(before) + len(value))]
+
+
 def test_masking_keeps_all_else(make_docs, odd_rows):
     docs = make_docs([*odd_rows, (7, "write a.b@c.de or 10.0.0.1 now")], spans="x", masked=1)
     out = pii.mask_pii(docs)

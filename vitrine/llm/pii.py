@@ -23,9 +23,17 @@ _MAIL_HOST = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b")
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b))[A-Z]{2}")
+_WORD_END = re.compile(r"[A-Z0-9](?= |$)")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
-_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,128}(?![A-Za-z0-9+/_-])")
+_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{6,}+")
+
+# Characters of an account number by country, without spaces.
+IBAN_LENGTH = {code[:2]: int(code[2:]) for code in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 "
+    "LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 "
+    "QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20").split()}
 
 # The score of a form alone, before its surroundings count; a span needs MIN_SCORE.
 MIN_SCORE = 0.5
@@ -76,13 +84,30 @@ def _spans(text: str, pattern: re.Pattern, valid) -> Iterator[tuple[int, int]]:
     return (m.span() for m in pattern.finditer(text) if valid(m[0]))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers with right check digits, whatever capitals or digits follow them.
+
+    A number ends with a word, at its country's length where that is known.
+    """
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        for end in reversed([w.end() for w in _WORD_END.finditer(m[1])]):
+            account = m[1][:end].replace(" ", "")
+            if len(account) >= 15 and len(account) == IBAN_LENGTH.get(account[:2], len(account)) and mod_97(account):
+                done = m.start() + end
+                yield m.start(), done
+                break
+
+
 def _digits(text: str) -> str:
     return "".join(c for c in text if c in "0123456789")
 
 
-def _in_context(text: str, kind: str, pattern: re.Pattern, valid) -> Iterator[tuple[int, int]]:
+def _in_context(text: str, kind: str, spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
     """Spans of a form that is confirmed or that words nearby speak for."""
-    for start, end in _spans(text, pattern, valid):
+    for start, end in spans:
         before = text[max(0, start - CONTEXT_CHARS):start]
         score = FORM_SCORE[kind] + CONTEXT_GAIN * bool(CONTEXT[kind].search(before))
         if score >= MIN_SCORE or kind == "secret" and _KEY_ID.match(text[start:end]):
@@ -95,7 +120,8 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     Emails, network addresses, payment cards (12 to 19 digits with a right check digit)
     and phone numbers (9 to 15 digits after a plus) count wherever they stand. Account
     numbers need right check digits; identity numbers, passwords, tokens and keys need a
-    word before them that says what they are. Spans of one kind never overlap.
+    word before them that says what they are. Passwords, tokens and keys have a digit and
+    at least 6 characters. Spans of one kind never overlap.
     """
     found = {"email": _emails(text)}
     if not _DIGIT.search(text):  # every other kind has one
@@ -103,10 +129,10 @@ def find_spans(text: str) -> list[tuple[int, str, int]]:
     found["phone"] = _spans(text, _PHONE, lambda m: 9 <= len(_digits(m)) <= 15) if "+" in text else ()
     found["ip"] = _spans(text, _IP, _is_address)
     found["card"] = _spans(text, _CARD, lambda m: 12 <= len(d := _digits(m)) <= 19 and luhn(d))
-    found["iban"] = _in_context(text, "iban", _IBAN, lambda m: mod_97(m.replace(" ", "")))
-    found["national_id"] = _in_context(text, "national_id", _NATIONAL_ID, lambda m: m[:3] not in ("000", "666"))
+    found["iban"] = _in_context(text, "iban", _accounts(text))
+    found["national_id"] = _in_context(text, "national_id", _spans(text, _NATIONAL_ID, lambda m: m[:3] not in ("000", "666")))
     if _SECRET_HINT.search(text):
-        found["secret"] = _in_context(text, "secret", _SECRET, lambda m: True)
+        found["secret"] = _in_context(text, "secret", _spans(text, _SECRET, lambda m: True))
     order = {kind: k for k, kind in enumerate(KINDS)}
     return sorted(((start, kind, end) for kind, spans in found.items() for start, end in spans),
                   key=lambda s: (s[0], order[s[1]]))
