@@ -117,15 +117,28 @@ def test_segmentations_vary_and_decode_exactly(corpus):
     model_file = f"{TOKENIZERS}/piece_bpe_32k.model"
     model = subwords.MergeModel(model_file)
     texts = ["", " ", "a ", "x▁y ▁", "日本語 ☃ \U0001F600", "a" * 200, "é" * 70 + "\n", *list(corpus[1].values())[:100]]
-    arrow, variant = pa.array(texts), np.arange(len(texts)) % subwords.VARIANTS
-    runs = [subwords.encode_texts(model, arrow, variant, seed, rate) for seed, rate in ((1, 0.1), (1, 0.1), (2, 0.1), (1, 1.0))]
+    arrow, keys = pa.array(texts), np.arange(len(texts), dtype=np.uint64)
+    runs = [subwords.encode_texts(model, arrow, keys, seed, rate) for seed, rate in ((1, 0.1), (1, 0.1), (2, 0.1), (1, 1.0))]
     assert all(subwords.decode_ids(model, ids) == texts for ids in runs)
     assert runs[0].equals(runs[1]) and not runs[0].equals(runs[2])
     assert len(runs[3].flatten()) > len(runs[0].flatten())
-    plain = subwords.encode_texts(model, arrow[7:], variant[7:], 1, 0.0).to_pylist()
+    plain = subwords.encode_texts(model, arrow[7:], keys[7:], 1, 0.0).to_pylist()
     assert plain == SentencePieceProcessor(model_file=model_file).encode(texts[7:])
 
 
+@needs_tokenizers
+def test_each_occurrence_of_a_word_is_cut_on_its_own(make_docs):
+    docs = make_docs([(i, "international " * 200) for i in range(3)])
+    rows = subwords.encode_pieces(docs, f"{TOKENIZERS}/piece_bpe_32k.model", seed=1, dropout=0.1).collect()
+    assert len({tuple(r.ids) for r in rows}) == 3
+    model = subwords.merge_model(f"{TOKENIZERS}/piece_bpe_32k.model")
+    spelled = [[model.surface[k].as_py() for k in r.ids] for r in rows]
+    cuts = ["|".join(p.decode() for p in pieces).split("| ") for pieces in spelled]
+    assert all(len(set(words)) > 10 for words in cuts)
+    plain = max(set(cuts[0]), key=cuts[0].count)
+    assert 0.1 < np.mean([word == plain for words in cuts for word in words]) < 0.9
+
+
 @needs_tokenizers
 def test_segmentation_of_odd_rows(make_docs, odd_rows):
     docs = make_docs(odd_rows, ids=1, decoded=2)

@@ -17,10 +17,8 @@ from vitrine.llm.texts import map_texts, sliced
 SPACE = "▁"  # how the model writes a space
 # Words longer than this are cut, so that merging takes a bounded number of rounds.
 MAX_WORD = 64
-# Documents are spread over so many variants; within one, a word is always cut alike.
-VARIANTS = 2
-# Text segmented at once; merging takes some fifty times as much memory.
-TOKENISED_BYTES = 3 << 20
+# Text segmented at once; merging takes some hundred times as much memory.
+TOKENISED_BYTES = 1 << 20
 _NEVER = np.iinfo(np.int64).max
 
 
@@ -67,8 +65,14 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
+def skipped(keys: np.ndarray, merges: np.ndarray, dropout: float) -> np.ndarray:
+    """Whether the words with these keys skip these merges (a place and a piece, as one number)."""
+    skip_below = np.uint64(min(int(dropout * 2.0 ** 64), (1 << 64) - 1))
+    return _mixed(keys + _mixed(merges.astype(np.uint64))) < skip_below
+
+
 def segment(model: MergeModel, letters: np.ndarray, first: np.ndarray, opens: np.ndarray, keys: np.ndarray,
-            dropout: float) -> tuple[np.ndarray, np.ndarray]:
+            dropout: float, seen: list | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all words, one after another, and the n + 1 places where words begin and end.
 
     ``letters`` holds the code points of the words, which begin at ``first``. All words take
@@ -76,17 +80,21 @@ def segment(model: MergeModel, letters: np.ndarray, first: np.ndarray, opens: np
     skipped for good if the hash of the word's key, the place of its first character and
     the piece says so. Characters outside the vocabulary become bytes, and so does a space
     sign that stands in the text itself: only a word in ``opens`` begins with a space.
+    ``seen`` collects the candidates, as arrays of words and of merges.
     """
     at = np.searchsorted(model.letters, letters).clip(max=len(model.letters) - 1)
     symbol = np.where(model.letters[at] == letters, model.letter_ids[at], -1)
     word, place = np.repeat(np.arange(len(first)), np.diff(first, append=len(letters))), np.arange(len(letters))
-    skip_below = np.uint64(min(int(dropout * 2.0 ** 64), (1 << 64) - 1))
     symbol[(letters == ord(SPACE)) & ~(opens[word] & (place == first[word]))] = -1
 
     def candidates(left, right, word, place):
         piece = model.merge_of(left, right)
-        key = keys[word] + _mixed(((place - first[word]) * model.size + piece).astype(np.uint64))
-        return np.where((piece >= 0) & (_mixed(key) >= skip_below), model.order[piece] * len(letters) + place, _NEVER)
+        merge, valid = (place - first[word]) * model.size + piece, piece >= 0
+        if seen is not None:
+            seen.append((word[valid], merge[valid]))
+        if dropout:
+            valid &= ~skipped(keys[word], merge, dropout)
+        return np.where(valid, model.order[piece] * len(letters) + place, _NEVER)
 
     done = []
     rank = np.full(len(symbol), _NEVER)
@@ -124,30 +132,53 @@ def segment(model: MergeModel, letters: np.ndarray, first: np.ndarray, opens: np
     return ids, np.r_[0, np.cumsum(width)][np.searchsorted(place, np.r_[first, len(letters)])]
 
 
-def encode_texts(model: MergeModel, texts: pa.Array, variant: np.ndarray, seed: int, dropout: float) -> pa.Array:
-    """Piece ids of every text, as lists; each distinct word of a variant is segmented once."""
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of every range, one range after another."""
+    return np.arange(length.sum()) + np.repeat(start - np.cumsum(length) + length, length)
+
+
+def encode_texts(model: MergeModel, texts: pa.Array, keys: np.ndarray, seed: int, dropout: float) -> pa.Array:
+    """Piece ids of every text, as lists; merges are skipped by the text's key and the word's place in it.
+
+    Each distinct word is segmented once without skipping. Only where a word of a text
+    skips one of the merges tried there is it segmented on its own.
+    """
     words = pc.split_pattern(texts, " ")
     count = np.where(pc.equal(texts, "").to_numpy(zero_copy_only=False), 0, words.value_lengths().to_numpy())
     coded = words.filter(pa.array(count > 0)).flatten().dictionary_encode()
-    code = coded.indices.to_numpy().astype(np.int64) * VARIANTS + np.repeat(variant, count)
-    distinct, at = np.unique(code, return_inverse=True)
-
-    spelled = coded.dictionary.take(pa.array(distinct // VARIANTS))
+    spelled, code = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
     joined = pc.binary_join(pa.LargeListArray.from_arrays([0, len(spelled)], spelled), SPACE)[0].as_py()
     letters = np.frombuffer((SPACE * bool(len(spelled)) + joined).encode("utf-32-le"), dtype="<u4").astype(np.int64)
     length = pc.utf8_length(spelled).to_numpy().astype(np.int64) + 1
-    inside = np.arange(len(letters)) - np.repeat(np.cumsum(length) - length, length)
-    first = np.flatnonzero(inside % MAX_WORD == 0)
-    owner = np.repeat(np.arange(len(distinct)), length)[first]
-    keys = np.zeros(0, dtype=np.uint64)
-    if len(letters):
-        keys = np.add.reduceat(_mixed((letters + (inside << 32)).astype(np.uint64)), first)
-        keys += _mixed((distinct[owner] % VARIANTS + VARIANTS * seed).astype(np.uint64))
-    ids, ends = segment(model, letters, first, inside[first] == 0, keys, dropout)
-    ends = ends[np.searchsorted(owner, np.arange(len(distinct) + 1))]
-    by_word = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())).take(pa.array(at))
-    of_text = by_word.offsets.to_numpy()[np.r_[0, np.cumsum(count)]]
-    return pa.ListArray.from_arrays(pa.array(of_text, pa.int32()), by_word.values)
+
+    # Long words are cut into parts; from here on a part is what is merged.
+    parts = -(-length // MAX_WORD)
+    part_of = np.cumsum(parts) - parts
+    inside = _ranges(np.zeros(len(parts), dtype=np.int64), parts)
+    first = np.repeat(np.cumsum(length) - length, parts) + inside * MAX_WORD
+    size, opens = np.diff(first, append=len(letters)), inside == 0
+    seen = []
+    ids, ends = segment(model, letters, first, opens, np.zeros(len(first), dtype=np.uint64), 0.0, seen)
+
+    part = _ranges(part_of[code], parts[code])  # of every word in the texts, in order
+    of_text = np.r_[0, np.cumsum(parts[code])][np.r_[0, np.cumsum(count)]]
+    place = _ranges(np.zeros(len(count), dtype=np.int64), np.diff(of_text))
+    key = _mixed(np.repeat(keys.astype(np.uint64), np.diff(of_text)) + _mixed((place + (seed << 40)).astype(np.uint64)))
+    tried, merges = (np.concatenate(x) for x in zip(*seen)) if seen else (np.zeros(0, int), np.zeros(0, int))
+    merges, n_tried = merges[np.argsort(tried, kind="stable")], np.bincount(tried, minlength=len(first))
+    from_tried = np.cumsum(n_tried) - n_tried
+    own = np.zeros(len(part), dtype=bool)
+    if dropout:
+        which = np.repeat(np.arange(len(part)), n_tried[part])
+        own[which[skipped(key[which], merges[_ranges(from_tried[part], n_tried[part])], dropout)]] = True
+
+    alone = part[own]
+    own_ids, own_ends = segment(model, letters[_ranges(first[alone], size[alone])], np.cumsum(size[alone]) - size[alone],
+                                opens[alone], key[own], dropout)
+    part[own] = len(first) + np.arange(len(alone))
+    pieces = pa.LargeListArray.from_arrays(pa.array(np.r_[ends, len(ids) + own_ends[1:]]),
+                                           pa.array(np.r_[ids, own_ids], pa.int32())).take(pa.array(part))
+    return pa.ListArray.from_arrays(pa.array(pieces.offsets.to_numpy()[of_text], pa.int32()), pieces.values)
 
 
 def decode_ids(model: MergeModel, ids: pa.Array) -> list[str]:
@@ -162,18 +193,19 @@ def encode_pieces(docs: DataFrame, model_file: str, seed: int = 0, dropout: floa
                   carried: list[str] | None = None) -> DataFrame:
     """``ids`` of every document: byte-pair merges in which candidates are skipped at the rate ``dropout``.
 
-    The same seed always gives the same ids, whatever the partitioning; another seed gives
-    another segmentation, and so do documents of different variants. Every segmentation
-    decodes to the exact text. With ``dropout`` 0 the ids are the model's own, but for runs
+    The same seed always gives the same ids, whatever the partitioning. Another seed gives
+    another segmentation, and every word of every document is cut on its own, by the
+    document's id and text and the word's place. Every segmentation decodes to the exact text. With ``dropout`` 0 the ids are the model's own, but for runs
     of spaces, which stay single, and words over ``MAX_WORD`` characters, which are cut.
-    NULL and empty texts have no ids. The ``carried`` columns are in ``doc``.
+    NULL and empty texts have no ids. The ``carried`` columns, doc_id among them, are in ``doc``.
     """
     def encode(batches):
         model = merge_model(model_file)
         for batch in sliced(batches, max_bytes=TOKENISED_BYTES):
             texts = batch.column("text")
-            variant = np.array([xxhash.xxh3_64_intdigest(t[:1000], seed) % VARIANTS for t in texts.to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), encode_texts(model, texts, variant, seed, dropout)],
+            keys = np.array([xxhash.xxh3_64_intdigest(f"{i} {t[:1000]}") for i, t in zip(
+                batch.column("doc").field("doc_id").to_pylist(), texts.to_pylist())], dtype=np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), encode_texts(model, texts, keys, seed, dropout)],
                                              names=["doc", "ids"])
 
     return map_texts(docs, encode, "ids array<int>", carried)
