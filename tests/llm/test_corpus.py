@@ -233,6 +233,18 @@ def test_shared_passages(make_docs, odd_rows):
     assert passages.shared_passages(make_docs(rows).limit(0)).count() == 0
 
 
+def test_every_passage_is_kept_once(make_docs):
+    rng = random.Random(6)
+
+    def prose(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnoprstuv", k=rng.randint(2, 9))) for _ in range(n))
+    x, y = prose(150), prose(150)
+    rows = [(3, f"{prose(40)} {x} {prose(40)}"), (5, f"{prose(40)} {x} {y} {prose(40)}"), (9, f"{prose(40)} {y} {prose(40)}")]
+    kept = {r.doc_id: r.text for r in passages.drop_shared_passages(make_docs(rows)).collect()}
+    assert x in kept[3] and y in kept[5]
+    assert x[200:-200] not in kept[5] and y[200:-200] not in kept[9]
+
+
 def test_chunks_do_not_depend_on_texts_before():
     rng = np.random.default_rng(2)
     text = rng.integers(97, 120, 5_000).astype(np.uint8)

@@ -87,7 +87,8 @@ def shared_passages(docs: DataFrame, min_length: int = MIN_PASSAGE) -> DataFrame
 
     Returns doc_id, start and length (in code points) and first_doc_id, the smallest id of
     a document with a part of the passage, where it can be kept; that document has a row as
-    well. A passage is a row of chunks that at least two documents hold, so up to a chunk at
+    well. Where a document is the first to hold one part of a passage but not the next, the
+    parts get rows of their own, which can be shorter. A passage is a row of chunks that at least two documents hold, so up to a chunk at
     either edge can be missing. Chunks repeated only within one document do not count.
     NULL and empty texts have no passages; rows without an id are left alone; rows that
     repeat an id count as one document.
@@ -107,12 +108,17 @@ def shared_passages(docs: DataFrame, min_length: int = MIN_PASSAGE) -> DataFrame
             row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             order = np.lexsort((start, row))
             start, end, first, row = start[order], end[order], first[order], row[order]
-            opens = np.flatnonzero(np.r_[True, (start[1:] != end[:-1]) | (row[1:] != row[:-1])])
-            length = end[np.r_[opens[1:], len(end)] - 1] - start[opens]
-            first, opens = np.minimum.reduceat(first, opens)[length >= min_length], opens[length >= min_length]
+            apart = np.r_[True, (start[1:] != end[:-1]) | (row[1:] != row[:-1])]
+            passage = np.cumsum(apart) - 1
+            length = np.add.reduceat(end - start, np.flatnonzero(apart))
+            here = first == batch.column("doc_id").to_numpy()[row]
+            opens = np.flatnonzero(apart | np.r_[True, here[1:] != here[:-1]])
+            ends, first = end[np.r_[opens[1:], len(end)] - 1], np.minimum.reduceat(first, opens)
+            long = length[passage[opens]] >= min_length
+            opens, ends, first = opens[long], ends[long], first[long]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row[opens])), pa.array(start[opens]),
-                 pa.array(length[length >= min_length]), pa.array(first)],
+                 pa.array(ends - start[opens]), pa.array(first)],
                 names=["doc_id", "start", "length", "first_doc_id"])
 
     return found.mapInArrow(merge, "doc_id bigint, start int, length int, first_doc_id bigint")
