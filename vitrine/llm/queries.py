@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import licenses, line_dedup, packing, passages, pii, quality, simhash, subwords, toxicity, vectors
+from vitrine.llm import (codes, licenses, line_dedup, neighbours, packing, passages, pii, quality, simhash, subwords, toxicity,
+                         vectors)
 from vitrine.session import table_path
 
 
@@ -63,3 +65,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.simhash_report(_table(spark, tables_dir, "documents"), shingle_words=3, radius=3)
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All vectors as eight codebook entries each, with the error this makes."""
+    return codes.compression_report(_table(spark, tables_dir, "embeddings"), parts=8, entries=16, rounds=6, scale=4096)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors to every twentieth one."""
+    return neighbours.nearest_rows(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
