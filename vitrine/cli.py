@@ -9,7 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from vitrine.plans import archive, customers, demand, marts, prices, quality, scoring, sellers, users, warehouse
+from vitrine.plans import (archive, customers, demand, marts, prices, quality, reconciliation, scoring, sellers, users,
+                           warehouse)
 from vitrine.session import build_session
 from vitrine.streaming import jobs as streaming_jobs
 
@@ -29,6 +30,7 @@ JOBS = {
     "orders_without_items": quality.orders_without_items,
     "action_key_collisions": quality.action_key_collisions,
     "late_capture_report": quality.late_capture_report,
+    "reconcile_source_target": reconciliation.reconcile_source_target,
     "current_users": users.current_users,
     "registrations_daily": users.registrations_daily,
     "users_split_by_reg_date": users.users_split_by_reg_date,
