@@ -230,3 +230,24 @@ def test_targets_load_what_was_staged(spark, small_dir, tmp_path):
     wh.stage_overwrite_days("users", states.where("user_id % 2 = 0"), [])
     W.load_batch(wh, "users", wh.read("stage", "users"))
     assert {r[0] % 2 for r in wh.read_target("users").select("user_id").collect()} == {0}
+
+
+def test_loads_after_a_compaction_read_the_same_as_without(spark, tmp_path):
+    """Random loads, some repeated or older than what is stored, read the same with and without compaction."""
+    import random
+
+    from vitrine.sources.layers import Warehouse
+    rng, ddl = random.Random(7), "user_id bigint, reg_date date, gender string, day int"
+    plain, compacted = Warehouse(spark, str(tmp_path / "plain")), Warehouse(spark, str(tmp_path / "compacted"))
+    for load in range(6):
+        rows = {(rng.choice([None, *range(40)]), rng.choice([None, dt.date(2022, 9, 1), dt.date(2022, 9, 2)])): (rng.choice(["male", "female", None]), rng.randrange(1, 5))
+                for _ in range(25)}
+        batch = spark.createDataFrame([(*k, *v) for k, v in rows.items()], ddl).selectExpr(
+            "user_id", "timestamp_ntz'1990-01-01' AS birth_date", "gender", "reg_date", "timestamp_ntz'2022-09-01' AS update_ts",
+            "timestamp_ntz'2022-09-01' + make_dt_interval(day) AS insertion_ts")
+        for wh in (plain, compacted):
+            wh.append_target("users", batch)
+        if load in (1, 3):
+            W.compact(compacted, "users")
+        found = [sorted(map(tuple, wh.read_target("users").collect()), key=repr) for wh in (plain, compacted)]
+        assert found[0] == found[1]

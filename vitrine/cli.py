@@ -9,8 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from vitrine.plans import (archive, customers, demand, marts, prices, quality, reconciliation, scoring, sellers, users,
-                           warehouse)
+from vitrine.plans import (archive, customers, demand, marts, prices, quality, reconciliation, scoring, sellers,
+                           similar_products, users, warehouse)
 from vitrine.session import build_session
 from vitrine.streaming import jobs as streaming_jobs
 
@@ -27,6 +27,7 @@ JOBS = {
     "domain_violations": quality.domain_violations,
     "bounds_violations": quality.bounds_violations,
     "remap_duplicate_products": quality.remap_duplicate_products,
+    "merge_similar_products": similar_products.merge_similar_products,
     "orders_without_items": quality.orders_without_items,
     "action_key_collisions": quality.action_key_collisions,
     "late_capture_report": quality.late_capture_report,
