@@ -9,8 +9,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from vitrine.plans import (archive, customers, demand, marts, prices, quality, reconciliation, scoring, sellers,
-                           similar_products, users, warehouse)
+from vitrine.plans import (archive, customers, demand, ledger, marts, prices, quality, reconciliation, scoring,
+                           sellers, similar_products, users, warehouse)
 from vitrine.session import build_session
 from vitrine.streaming import jobs as streaming_jobs
 
@@ -55,6 +55,8 @@ JOBS = {
     "products_daily_replay": prices.products_daily_replay,
     "price_grid_daily": prices.price_grid_daily,
     "reload_product_days": prices.reload_product_days,
+    "price_history_as_known": prices.price_history_as_known,
+    "net_sales_ledger": ledger.net_sales_ledger,
     "api_to_stage": sellers.api_to_stage,
     "load_sellers": sellers.load_sellers,
     "current_sellers": sellers.current_sellers,

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions import ntz
+from vitrine.operators.bitemporal import versions_as_known
 from vitrine.operators.history import as_of, build_versions, current_versions, neighbor
-from vitrine.operators.keyed import stamp_daily_batches
+from vitrine.operators.keyed import latest_by_key, stamp_daily_batches
 from vitrine.sources.files import operational
 from vitrine.specs import STAGE_PARTITION
 
@@ -123,3 +125,27 @@ def price_grid_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     spans = h.select("product_id", "name", "price", "record_start", first.alias("_a"), final.alias("_b")) \
         .where(F.col("_b") >= F.col("_a"))
     return spans.select(F.explode(F.sequence("_a", "_b")).alias("day"), "product_id", "name", "price", "record_start")
+
+
+def history_as_known(states: DataFrame, made_up_for: dict[str, str]) -> DataFrame:
+    """Price history with the runs between which each version was what the history said.
+
+    ``states`` carry the batch they belong to as ``insertion_ts``. Every batch is loaded by its
+    own run, except those in ``made_up_for``, which names the later run that loaded each.
+    """
+    run = F.col("insertion_ts")
+    for batch, later in made_up_for.items():
+        run = F.when(F.col("insertion_ts") == ntz(batch), ntz(later)).otherwise(run)
+    one = latest_by_key(states, ["product_id", "update_ts"], [*STATE_PICK, "insertion_ts"])
+    return versions_as_known(one.select("product_id", "name", "price", F.col("update_ts").alias("record_start"), run.alias("known")),
+                             "product_id")
+
+
+def price_history_as_known(spark: SparkSession, tables_dir: str, missed: str = "2022-09-24 00:00:00",
+                           loaded_by: str = "2022-10-01 00:00:00") -> DataFrame:
+    """The price history as every run knew it, one batch having been missed and loaded a week late.
+
+    For any run R, the rows with known_from <= R < known_until are the history after that run,
+    so that its price list can be repeated exactly.
+    """
+    return history_as_known(price_states(spark, tables_dir), {missed: loaded_by})
