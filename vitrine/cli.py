@@ -9,9 +9,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from vitrine.plans import (archive, customers, demand, ledger, marts, prices, quality, reconciliation, scoring,
+from vitrine.plans import (archive, customers, demand, ledger, load_watch, marts, prices, quality, reconciliation, scoring,
                            sellers, similar_products, users, warehouse)
 from vitrine.session import build_session
+from vitrine.streaming import alerts
 from vitrine.streaming import jobs as streaming_jobs
 
 # Every job callable as job(spark, tables_dir).
@@ -31,6 +32,8 @@ JOBS = {
     "orders_without_items": quality.orders_without_items,
     "action_key_collisions": quality.action_key_collisions,
     "late_capture_report": quality.late_capture_report,
+    "unusual_load_days": load_watch.unusual_load_days,
+    "stream_actions_without_lines": alerts.stream_actions_without_lines,
     "reconcile_source_target": reconciliation.reconcile_source_target,
     "current_users": users.current_users,
     "registrations_daily": users.registrations_daily,

@@ -104,6 +104,12 @@ def ntz(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def utc_instant(c: str | Column) -> Column:
+    """The zoned instant at which a UTC clock shows a zone-free time, whatever the session's zone."""
+    t = _col(c)
+    return F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t), F.extract(F.lit("SECOND"), t), F.lit("UTC"))
+
+
 def parse_json_records(c: str | Column, ddl: str) -> Column:
     """Decode a JSON array of objects into typed records, failing on bad JSON.
 

@@ -18,15 +18,17 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions import batch_of, day_key
+from vitrine.functions import batch_of, day_key, utc_instant
 from vitrine.operators.keyed import latest_by_key
 from vitrine.plans.sellers import decode_responses, seller_rows
 from vitrine.plans.warehouse import orders_rows
 from vitrine.session import fresh_work_dir, table_path
 from vitrine.sources.files import OPERATIONAL_SCHEMAS
+from vitrine.sources.layers import path_missing
 from vitrine.specs import schema
 
 ITEM_COLUMNS = ["order_id", "product_id", "product_quant", "creation_time", "insertion_ts"]
@@ -283,11 +285,8 @@ def start_watermarked_counts(actions: DataFrame, load: StreamLoad, delay: str =
     # Watermarks need zoned timestamps: the wall time is read as UTC, so the
     # day windows (aligned to UTC midnights) are the wall-clock days whatever
     # the session's time zone; the output day comes from the zone-free time.
-    t = F.col("action_time")
-    event = F.make_timestamp(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.minute(t),
-                             F.extract(F.lit("SECOND"), t), F.lit("UTC"))
     creates = (actions.where((F.col("action") == "create_order") & F.col("order_id").isNotNull())
-               .withColumn("_event", event)
+               .withColumn("_event", utc_instant("action_time"))
                .withWatermark("_event", delay)
                .dropDuplicatesWithinWatermark(["order_id"]))
     counts = creates.groupBy(F.window("_event", "1 day").alias("w"), F.to_date("action_time").alias("day")) \
@@ -302,7 +301,9 @@ def start_watermarked_counts(actions: DataFrame, load: StreamLoad, delay: str =
 def read_watermarked_counts(load: StreamLoad) -> DataFrame:
     try:
         return load.spark.read.parquet(load.path("target/daily_orders"))
-    except Exception:
+    except AnalysisException as e:
+        if not path_missing(e):
+            raise
         return load.spark.createDataFrame([], "day date, orders bigint")
 
 
