@@ -326,3 +326,20 @@ def test_toxicity_of_odd_rows(spark, make_docs, odd_rows):
     labels = spark.createDataFrame([(4, None, None), (None, 1, 1)], "doc_id bigint, quality int, toxic int")
     rows = toxicity.score_toxicity(make_docs(odd_rows, toxic=3, score="x"), labels).collect()
     assert len(rows) == len(odd_rows) and all(0 <= r.score < 0.5 and r.predicted == 0 for r in rows)
+
+
+def test_texts_that_share_an_id_are_kept_apart(make_docs):
+    rng = random.Random(8)
+    shared, own = (" ".join(f"w{rng.randrange(5000)}" for _ in range(250)) for _ in range(2))
+    rows = [(1, shared), (2, shared), (2, own), (3, own + " more"), (3, None)]
+    kept = sorted((r.doc_id, r.text or "") for r in simhash.drop_near_duplicates(make_docs(rows)).collect())
+    assert kept == sorted([(1, shared), (2, own), (3, "")])
+    cut = [(r.doc_id, r.text or "") for r in passages.drop_shared_passages(make_docs(rows)).collect()]
+    assert (2, own) in cut and (2, shared) in cut
+
+
+def test_training_sample_is_bounded_without_ids(spark, make_docs, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_ROWS", 50)
+    docs = make_docs([(None, f"text {k}") for k in range(3_000)])
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id bigint, quality int, toxic int")
+    assert toxicity.training_sample(docs, labels).count() < 120

@@ -125,9 +125,15 @@ def shared_passages(docs: DataFrame, min_length: int = MIN_PASSAGE) -> DataFrame
 
 
 def drop_shared_passages(docs: DataFrame, min_length: int = MIN_PASSAGE) -> DataFrame:
-    """The documents, all their columns kept, without passages that a document of smaller id keeps."""
+    """The documents, all their columns kept, without passages that a document of smaller id keeps.
+
+    Rows that share an id but not their text stay whole, since a passage can't be told to be in one of them.
+    """
+    text = F.xxhash64("text")
+    one_text = docs.groupBy(F.col("doc_id").alias("id")).agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low = high")
     spans = (shared_passages(docs, min_length).where("first_doc_id < doc_id").groupBy(F.col("doc_id").alias("id"))
-             .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans")))
+             .agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"))
+             .join(one_text, "id", "left_semi"))
     rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id")).join(spans, "id", "left")
 
     @F.pandas_udf("string")

@@ -127,8 +127,13 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     A-Z are lower-cased. Texts without words, NULL included, share fingerprint 0 and are
     linked like any others. Repeated rows stay; rows without an id get one by ``row_ids``.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = fingerprints(docs, row_ids(docs), shingle_words).checkpoint()
+    return _grouped(fingerprints(docs, row_ids(docs), shingle_words), radius)
+
+
+def _grouped(rows: DataFrame, radius: int) -> DataFrame:
+    """The rows (id, fingerprint) with their ``component``, the smallest id that links lead to."""
+    checkpoint_root(rows.sparkSession)
+    rows = rows.checkpoint()
     distinct = rows.groupBy("fingerprint").agg(F.min("id").alias("value")).checkpoint()
     groups = label_components(distinct.withColumnRenamed("fingerprint", "node"), near_fingerprints(distinct, radius))
     return rows.join(groups.withColumnRenamed("node", "fingerprint").checkpoint(), "fingerprint")
@@ -143,7 +148,12 @@ def simhash_report(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns; of repeated rows one stays."""
-    first = simhash_groups(docs, shingle_words, radius).select(F.col("component").alias("id")).distinct()
-    rows = docs.select(row_ids(docs).alias("id"), F.struct("*").alias("doc"))
-    return rows.join(first, "id", "left_semi").dropDuplicates(["id"]).select("doc.*")
+    """The document with the smallest id of each group, with all its columns; of repeated rows one stays.
+
+    Rows that share an id but not their text are documents of their own.
+    """
+    own = docs.select(F.xxhash64(row_ids(docs), "text").alias("id"), row_ids(docs).alias("doc_id"), F.struct("*").alias("doc"))
+    groups = _grouped(fingerprints(docs, F.xxhash64(row_ids(docs), "text"), shingle_words), radius)
+    first = (groups.distinct().join(own.select("id", "doc_id").distinct(), "id")
+             .groupBy("component").agg(F.min(F.struct("doc_id", "id")).alias("first")).select("first.id"))
+    return own.join(first, "id", "left_semi").dropDuplicates(["id"]).select("doc.*")

@@ -167,18 +167,18 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts to learn from and their ``toxic`` labels, NULL where nobody gave one.
 
     Labelled and other documents are sampled apart, each up to about ``TRAINING_ROWS``, so
-    that a few labels in a large corpus all count.
+    that a few labels in a large corpus all count. Rows are chosen by a hash of all their
+    columns, so that many rows without an id are sampled like any others.
     """
     def chosen(df, total):
         share = int(10 ** 12 * min(1, TRAINING_ROWS / max(total, 1)))
-        return df.where(~is_held_out(F.col("doc_id")) & (F.pmod(F.xxhash64("doc_id"), F.lit(10 ** 12)) < share))
+        return df.where(~is_held_out(F.col("doc_id")) & (F.pmod(F.xxhash64(*df.columns), F.lit(10 ** 12)) < share))
 
     texts, ids = id_and_text(docs), docs.select("doc_id")
     known = (labels.where(F.col("toxic").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id")
              .agg(F.max("toxic").alias("toxic")).join(ids, "doc_id", "left_semi"))
     labelled = texts.join(F.broadcast(chosen(known, known.count())), "doc_id")
-    total = docs.count()
-    others = chosen(texts, total).join(F.broadcast(chosen(known, total).select("doc_id")), "doc_id", "left_anti")
+    others = chosen(texts, docs.count()).join(known.select("doc_id"), "doc_id", "left_anti")
     return labelled.select("text", "toxic").unionByName(others.select("text"), allowMissingColumns=True)
 
 
