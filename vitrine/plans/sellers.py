@@ -36,6 +36,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
                             "fetched_at", F.col("run_ts").alias("insertion_ts"))
 
 
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """Typed seller records of each page of a feed and run."""
+    return pages.select("feed", "run_ts", "page", parse_json_records("body", SELLER_RECORD_DDL).alias("seller_info"))
+
+
 def staged_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded latest response of every feed and run, as the stage holds them."""
     return decode_responses(latest_fetches(operational(spark, tables_dir, "seller_responses")))
