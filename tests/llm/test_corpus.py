@@ -45,15 +45,49 @@ def test_bins_hold_all_pieces_within_capacity(low, high):
 
 
 def test_exchange_empties_a_bin_that_moves_alone_cannot():
-    # 6+3 and 5+4 leave no room for the 2; giving 3 for it makes the room for the rest.
+    # 6+3 and 5+4 leave no room for the 2; exchanging the 3 for the 4 makes it.
     sizes = np.array([6, 3, 5, 4, 2])
     search = bins._Search(sizes, np.array([0, 0, 1, 1, 2]), 10)
-    before = ((10 - search.gaps) ** 2).sum()
-    search.empty(2)
-    assert ((10 - search.gaps) ** 2).sum() >= before and (search.gaps >= 0).all()
+    while search.improve():
+        pass
+    assert sorted(search.fills) == [0, 10, 10]
+    assert np.bincount(search.bins, weights=sizes, minlength=3).tolist() == search.fills.tolist()
     assert len(bins.pack(np.zeros(0, dtype=int), 10)) == 0
 
 
+def fewest_bins(sizes, capacity):
+    """By trying every way to place the pieces."""
+    def place(rest, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if not rest:
+            best = len(fills)
+            return
+        for fill in {f for f in fills if f + rest[0] <= capacity}:
+            others = list(fills)
+            others.remove(fill)
+            place(rest[1:], [*others, fill + rest[0]])
+        place(rest[1:], [*fills, rest[0]])
+    best = len(sizes) + 1
+    place(sorted(sizes, reverse=True), [])
+    return best
+
+
+def test_search_packs_better_than_best_fit():
+    rng = np.random.default_rng(0)
+    over = {"best fit": 0, "search": 0}
+    for _ in range(150):
+        capacity = int(rng.integers(10, 40))
+        sizes = rng.integers(1, capacity * 2 // 3 + 1, rng.integers(6, 11))
+        fewest = fewest_bins(sizes.tolist(), capacity)
+        over["best fit"] += len(set(bins.best_fit_decreasing(sizes, capacity))) - fewest
+        over["search"] += len(set(bins.pack(sizes, capacity))) - fewest
+    assert over["search"] < over["best fit"] and over["search"] <= 1
+    sizes = rng.integers(400, 900, 5_000)
+    assert len(set(bins.pack(sizes, 2048))) < len(set(bins.best_fit_decreasing(sizes, 2048)))
+
+
 @needs_tokenizers
 def test_packed_sequences(make_docs, odd_rows, corpus):
     from tokenizers import Tokenizer
@@ -126,6 +160,57 @@ def test_segmentations_vary_and_decode_exactly(corpus):
     assert plain == SentencePieceProcessor(model_file=model_file).encode(texts[7:])
 
 
+@needs_tokenizers
+def test_plain_segmentation_is_the_models_own():
+    """Made-up texts: runs of spaces, an address, text without spaces, long words."""
+    from sentencepiece import SentencePieceProcessor
+    model_file = f"{TOKENIZERS}/piece_bpe_32k.model"
+    texts = ["a  b   c    indented", "  two before and after  ", " " * 40 + "x", "https://example.org/" + "path7/" * 32,
+             "今天天气很好我们去公园玩吧" * 30, "a" * 5_000 + " b", "x\n\ty"]
+    ids = subwords.encode_texts(subwords.MergeModel(model_file), pa.array(texts), np.zeros(len(texts), np.uint64), 1, 0.0)
+    assert ids.to_pylist() == SentencePieceProcessor(model_file=model_file).encode(texts)
+
+
+@needs_tokenizers
+def test_shared_segmentations_equal_those_of_single_words(corpus, monkeypatch):
+    """One word after another, one merge after another, with the same skips."""
+    model = subwords.merge_model(f"{TOKENIZERS}/piece_bpe_32k.model")
+    dropout = 0.2
+
+    def merged(letters, key):
+        symbols = [(i, int(k)) for i, k in enumerate(model.letter_ids[letters])]
+        while True:
+            best = None
+            for i, ((at, left), (_, right)) in enumerate(zip(symbols, symbols[1:])):
+                piece = int(model.merge_of(np.array([left]), np.array([right]))[0])
+                if piece >= 0 and not subwords.skipped(key, np.array([at * model.size + piece]), dropout)[0]:
+                    best = min(best or (model.size, 0, 0), (int(model.order[piece]), i, piece))
+            if best is None:
+                return [k for _, k in symbols]
+            symbols[best[1]:best[1] + 2] = [(symbols[best[1]][0], best[2])]
+
+    calls = []
+    real = subwords.segment
+
+    def watched(model, letters, first, keys, rate, seen):
+        ids, ends = real(model, letters, first, keys, rate, seen)
+        if rate:
+            calls.append((letters, first, keys, ids, ends))
+        return ids, ends
+
+    texts = pa.array([*list(corpus[1].values())[:12], "internationalisation " * 50, "ab" * 90])
+    keys = np.arange(len(texts), dtype=np.uint64)
+    shared = subwords.encode_texts(model, texts, keys, 1, dropout)
+    monkeypatch.setattr(subwords, "SHARED_LEVELS", 1)  # every word that skips a merge is cut on its own
+    monkeypatch.setattr(subwords, "segment", watched)
+    assert subwords.encode_texts(model, texts, keys, 1, dropout).equals(shared)
+    letters, first, own, ids, ends = calls[0]
+    for w in [*range(0, len(first), max(len(first) // 300, 1)), len(first) - 1]:
+        word = letters[first[w]:first[w + 1] if w + 1 < len(first) else None]
+        if (model.letter_ids[word] >= 0).all():
+            assert ids[ends[w]:ends[w + 1]].tolist() == merged(word, own[w:w + 1])
+
+
 @needs_tokenizers
 def test_each_occurrence_of_a_word_is_cut_on_its_own(make_docs):
     docs = make_docs([(i, "international " * 200) for i in range(3)])

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-# Least filled bins that are tried before the search gives up.
-PATIENCE = 8
-
 
 def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """Bin of every piece: longest first, each into the fullest bin with room for it."""
@@ -32,77 +29,80 @@ def best_fit_decreasing(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 class _Search:
-    """Moves pieces out of one bin into fuller ones; every step raises the sum of squared fills."""
+    """Exchanges pieces between underfull bins; every step raises the sum of squared fills."""
 
     def __init__(self, sizes: np.ndarray, bins: np.ndarray, capacity: int):
-        self.sizes, self.bins = sizes, bins
-        self.gaps = capacity - np.bincount(bins, weights=sizes).astype(np.int64)
-        self.capacity = capacity
-
-    def put(self, pieces, b: int) -> None:
-        for i in pieces:
-            self.gaps[self.bins[i]] += self.sizes[i]
-            self.gaps[b] -= self.sizes[i]
-            self.bins[i] = b
-
-    def move(self, i: int, source: int) -> bool:
-        """Put piece i into the fullest other bin that has room."""
-        room = np.where(self.gaps >= self.sizes[i], self.gaps, self.capacity + 1)
-        room[source] = self.capacity + 1
-        room[self.gaps == self.capacity] = self.capacity + 1
-        b = int(room.argmin())
-        if room[b] > self.capacity:
+        self.sizes, self.bins, self.capacity = sizes, bins.copy(), capacity
+        self.fills = np.bincount(bins, weights=sizes).astype(np.int64)
+
+    def used(self) -> int:
+        return np.count_nonzero(self.fills)
+
+    def put(self, pieces: np.ndarray, b: int) -> None:
+        pieces = pieces[pieces >= 0]
+        np.subtract.at(self.fills, self.bins[pieces], self.sizes[pieces])
+        self.fills[b] += self.sizes[pieces].sum()
+        self.bins[pieces] = b
+
+    def open_pieces(self) -> np.ndarray:
+        """Pieces of underfull bins, by bin; of equal pieces in one bin two are enough to try."""
+        pieces = np.flatnonzero(self.fills[self.bins] < self.capacity)
+        pieces = pieces[np.lexsort((self.sizes[pieces], self.bins[pieces]))]
+        kind = self.bins[pieces] * (self.capacity + 1) + self.sizes[pieces]
+        return pieces[np.r_[True, True, kind[2:] != kind[:-2]][:len(pieces)]]
+
+    def exchange(self, given: np.ndarray, homes: np.ndarray, taken: np.ndarray) -> bool:
+        """Let bins of ``homes`` give pieces (rows of two, -1 for none) for more of another bin's ``taken``.
+
+        Each home looks for what fills it best. The steps that raise the squared fill most
+        are made, one for each bin at most; false if there is none.
+        """
+        total = np.where(taken >= 0, self.sizes[taken], 0).sum(axis=1)
+        source = self.bins[taken[:, 0]]
+        order = np.lexsort((-self.fills[source], total))  # of equal ones, the last is from the emptiest bin
+        taken, total, source = taken[order], total[order], source[order]
+        back = np.where(given >= 0, self.sizes[given], 0).sum(axis=1)
+        best = np.searchsorted(total, back + self.capacity - self.fills[homes], side="right") - 1
+        while (own := (best >= 0) & (source[best] == homes)).any():
+            best[own] -= 1
+        more = np.where(best >= 0, total[best] - back, 0)
+        gain = np.where(more > 0, more * (more + self.fills[homes] - self.fills[source[best]]), 0)
+        changed = set()
+        for k in np.argsort(-gain, kind="stable")[:np.count_nonzero(gain > 0)].tolist():
+            home, other = int(homes[k]), int(source[best[k]])
+            if home not in changed and other not in changed:
+                changed |= {home, other}
+                self.put(given[k], other)
+                self.put(taken[best[k]], home)
+        return bool(changed)
+
+    def improve(self) -> bool:
+        """Moves if there are any, else exchanges of one piece for one, else of two for one or one for two."""
+        pieces = self.open_pieces()
+        if not len(pieces):
             return False
-        self.put([i], b)
-        return True
-
-    def exchange(self, i: int, source: int, open_pieces: np.ndarray) -> bool:
-        """Swap piece i for one or two smaller pieces of a fuller bin that can take the difference."""
-        size, where = int(self.sizes[i]), self.bins[open_pieces]
-        inside = open_pieces[where != source]
-        where = self.bins[inside]
-        for apart in range(len(inside)):  # 0: single pieces; else pairs that far apart in a bin
-            if apart:
-                same = where[apart:] == where[:-apart]
-                if not same.any():
-                    return False
-                total = np.where(same, self.sizes[inside[apart:]] + self.sizes[inside[:-apart]], self.capacity + 1)
-                home = where[apart:]
-            else:
-                total, home = self.sizes[inside], where
-            gain = size - total
-            gain[(gain > self.gaps[home]) | (self.gaps[home] > self.gaps[source])] = 0
-            k = int(gain.argmax()) if len(gain) else 0
-            if len(gain) and gain[k] > 0:
-                target = int(home[k])
-                back = [inside[k]] if not apart else [inside[k], inside[k + apart]]
-                self.put(back, source)
-                self.put([i], target)
+        homes = self.bins[pieces]
+        single = np.stack([pieces, np.full(len(pieces), -1)], axis=1)
+        opened = np.unique(homes)
+        if self.exchange(np.full((len(opened), 2), -1), opened, single) or self.exchange(single, homes, single):
+            return True
+        for apart in range(1, len(pieces)):
+            same = homes[apart:] == homes[:-apart]
+            if not same.any():
+                break
+            pair = np.stack([pieces[apart:][same], pieces[:-apart][same]], axis=1)
+            if self.exchange(pair, self.bins[pair[:, 0]], single) or self.exchange(single, homes, pair):
                 return True
         return False
 
-    def empty(self, source: int) -> bool:
-        """Shrink one bin step by step; true if it ends up empty."""
-        while self.gaps[source] < self.capacity:
-            inside = np.flatnonzero(self.bins == source)
-            inside = inside[np.argsort(-self.sizes[inside], kind="stable")]
-            if any(self.move(int(i), source) for i in inside):
-                continue
-            is_open = self.gaps[self.bins] > 0
-            open_pieces = np.flatnonzero(is_open)
-            open_pieces = open_pieces[np.argsort(self.bins[open_pieces], kind="stable")]
-            if not any(self.exchange(int(i), source, open_pieces) for i in inside):
-                return False
-        return True
-
 
 def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
     """Bin of every piece, in as few bins as the search finds.
 
-    Starts from best-fit decreasing and then empties the least filled bins: a piece
-    moves to a fuller bin, or is exchanged for one or two smaller pieces of a fuller
-    bin. Each step raises the sum of squared fills, so the search ends. It stops at
-    the lower bound, the total size over the capacity.
+    Starts from best-fit decreasing. Then underfull bins exchange pieces, one for one or
+    two for one, or take a piece, as long as that raises the sum of squared fills; so some
+    bins fill up and others empty. The search ends where no such step is left, or at the
+    lower bound, the total size over the capacity.
     """
     sizes = np.asarray(sizes, dtype=np.int64)
     bins = best_fit_decreasing(sizes, capacity)
@@ -110,15 +110,6 @@ def pack(sizes: np.ndarray, capacity: int) -> np.ndarray:
         return bins
     search = _Search(sizes, bins, capacity)
     fewest = -(-int(sizes.sum()) // capacity)
-    used, failed = int(bins.max()) + 1, set()
-    while used > fewest and len(failed) < PATIENCE:
-        order = np.where(search.gaps < capacity, search.gaps, -1)
-        order[list(failed)] = -1
-        source = int(order.argmax())
-        if order[source] <= 0:
-            break
-        if search.empty(source):
-            used -= 1
-        else:
-            failed.add(source)
+    while search.used() > fewest and search.improve():
+        pass
     return search.bins
