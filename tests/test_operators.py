@@ -70,13 +70,17 @@ def test_zip_explode_pads_shorter_list(spark):
     assert got == [(1, 1, 1, 7), (1, 2, 2, None), (1, 3, 3, None), (2, 1, None, 4)]
 
 
-def test_remapping_keeps_foreign_keys_intact(spark, small_dir):
-    from vitrine.plans.quality import orphan_references, remap_products, remapped_reference_check
-    remapped = remap_products(spark, small_dir)
-    mapping = {r.old_id: r.new_id for r in remapped["mapping"].collect()}
-    assert all(new < old for old, new in mapping.items())
-    # Re-keying maps known products to known products, so the only unknown ids are the old orphans.
-    after = {r.product_id for r in remapped_reference_check(spark, small_dir).where("table_name = 'order_lines'").collect()}
-    before = {r.value for r in orphan_references(spark, small_dir).where("rule = 'line_product'").collect()}
-    assert after == before
-    assert remapped["price_updates"].count() == spark.read.parquet(f"{small_dir}/price_updates.parquet").count()
+def test_remapping_moves_every_table_and_checks_it_again(spark, small_dir, tmp_path):
+    from vitrine.plans import quality
+    catalog = spark.read.parquet(f"{small_dir}/product_catalog.parquet")
+    mapping = {r.old_id: r.new_id for r in quality.duplicate_product_map(catalog).collect()}
+    assert mapping and all(new < old for old, new in mapping.items())
+    for table, rows in quality.remap_products(spark, small_dir, str(tmp_path)).items():
+        ids = [(r.old_product_id, r.product_id) for r in rows.collect()]
+        assert len(ids) == spark.read.parquet(f"{small_dir}/{table}.parquet").count()
+        assert all(new == mapping.get(old, old) for old, new in ids)
+    # One row keeps an id that was unknown before, the other was moved to an unknown one.
+    rows = spark.createDataFrame([(-5, -5), (-6, 1)], "product_id bigint, old_product_id bigint")
+    quality.check_rekeyed(rows.limit(1), catalog, "lines")
+    with pytest.raises(ValueError, match="1 rows of lines"):
+        quality.check_rekeyed(rows, catalog, "lines")

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rows import duckdb_rows, normalise
-from vitrine.plans import reference_sql
+from vitrine.plans import reference_sql, sellers
 from vitrine.streaming import jobs as S
 
 
@@ -95,6 +95,22 @@ def test_sellers_later_fetch_wins_and_replaced_sellers_retract(spark, tmp_path):
     assert got == [(1, "basic")]
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_sellers_of_several_feeds_and_runs_equal_the_batch_load(spark, tmp_path, order):
+    """Made-up responses: a seller in two feeds, and two runs on one day, each in a batch of its own."""
+    day = dt.datetime(2022, 8, 25)
+    body = '[{"seller_id": %d, "status": "%s", "risk_score": 0.5}]'
+    batches = [[(day, "f", day, body % (1, "basic"))], [(day, "g", day, body % (1, "premium"))],
+               [(day + dt.timedelta(hours=6), "f", day, body % (2, "basic"))]]
+    os.makedirs(tmp_path / "all")
+    pq.write_table(spark.createDataFrame(sum(batches, []), RESPONSES).toArrow(), tmp_path / "all/seller_responses.parquet")
+    load = S.StreamLoad(spark, str(tmp_path / "load"))
+    for epoch, i in enumerate(order):
+        S.sellers_upsert_batch(load)(spark.createDataFrame(batches[i], RESPONSES), epoch)
+    got = normalise(S.read_sellers_target(load).collect())
+    assert len(got) == 2 and got == normalise(sellers.load_sellers(spark, str(tmp_path / "all")).collect())
+
+
 def test_watermark_drops_a_day_after_it_closed(spark, tmp_path):
     t = dt.datetime(2022, 8, 1, 12)
     ACTIONS = "user_id bigint, order_id bigint, action string, action_time timestamp_ntz"

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from vitrine.functions import parse_json_records
 from vitrine.operators.checks import check_bounds, check_enum, check_foreign_key, out_of_range, too_long
 from vitrine.operators.transform import cascade_key_update
+from vitrine.session import fresh_work_dir
 from vitrine.sources.files import archive, operational
 from vitrine.specs import GENDERS, PRODUCT_NAME_MAX_CHARS, QUANTITY_RANGE, SELLER_RECORD_DDL, SELLER_STATUSES, \
     USER_ACTIONS
@@ -119,31 +120,35 @@ def duplicate_product_map(catalog: DataFrame) -> DataFrame:
         .where(F.col("old_id") != F.col("new_id"))
 
 
-def remap_products(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """Order lines and price updates re-keyed to each product's surviving id."""
-    mapping = duplicate_product_map(archive(spark, tables_dir, "product_catalog"))
-    lines = cascade_key_update(operational(spark, tables_dir, "order_lines"), "product_id", mapping,
-                               keep_old_as="old_product_id")
-    prices = cascade_key_update(operational(spark, tables_dir, "price_updates"), "product_id", mapping,
-                                keep_old_as="old_product_id")
-    return {"order_lines": lines, "price_updates": prices, "mapping": mapping}
+def remap_products(spark: SparkSession, tables_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Write order lines and price updates to ``folder``, re-keyed to each product's surviving id.
 
+    The written rows keep their first id as ``old_product_id``. Foreign keys are checked
+    again on them: the job fails if a row was moved to a product that the catalog lacks.
+    Rows whose product was unknown before keep their id and are not at fault here.
+    """
+    catalog = archive(spark, tables_dir, "product_catalog")
+    mapping, written = duplicate_product_map(catalog), {}
+    for table in ("order_lines", "price_updates"):
+        cascade_key_update(operational(spark, tables_dir, table), "product_id", mapping,
+                           keep_old_as="old_product_id").write.parquet(f"{folder}/{table}")
+        written[table] = spark.read.parquet(f"{folder}/{table}")
+        check_rekeyed(written[table], catalog, table)
+    return written
 
-def remap_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order lines re-keyed so duplicate catalog products share one id."""
-    lines = remap_products(spark, tables_dir)["order_lines"]
-    return lines.select("order_id", "product_id", "old_product_id", "product_quant", "creation_time")
 
+def check_rekeyed(rows: DataFrame, catalog: DataFrame, table: str) -> None:
+    """Fail if any row with a changed product id refers to a product that the catalog lacks."""
+    moved = rows.where(F.col("product_id") != F.col("old_product_id"))
+    lost = check_foreign_key(moved, catalog, "product_id").count()
+    if lost:
+        raise ValueError(f"{lost} rows of {table} were re-keyed to products that the catalog lacks")
 
-def remapped_reference_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Foreign keys after re-keying: remapped lines and prices whose product is unknown."""
-    remapped = remap_products(spark, tables_dir)
-    catalog = archive(spark, tables_dir, "product_catalog")
-    lines = check_foreign_key(remapped["order_lines"], catalog, "product_id") \
-        .select(F.lit("order_lines").alias("table_name"), "product_id")
-    prices = check_foreign_key(remapped["price_updates"], catalog, "product_id") \
-        .select(F.lit("price_updates").alias("table_name"), "product_id")
-    return lines.unionByName(prices).groupBy("table_name", "product_id").agg(F.count(F.lit(1)).alias("rows"))
+
+def remap_duplicate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines re-keyed so duplicate catalog products share one id, as prices are in the same run."""
+    lines = remap_products(spark, tables_dir, fresh_work_dir(spark, "remapped-products"))["order_lines"]
+    return lines.select("order_id", "product_id", "old_product_id", "product_quant", "creation_time")
 
 
 def late_capture_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Cancellation risk: score new orders by their chance of being cancelled.
 
 Orders created before a cutoff form the training set, labelled by whether a
-``cancel_order`` action exists for them; orders from the cutoff on are scored.
+``cancel_order`` action for them came before the cutoff too; orders from the
+cutoff on are scored. Nothing that happened later reaches a score.
 Features are per order (size, value at prices in effect, basket breadth, hour
 and weekday of creation) and per buyer (orders and cancellations before the
 cutoff, so no label leaks from the scored period). Training is Spark MLlib's
@@ -28,7 +29,7 @@ FEATURES = ["lines", "units", "log_amount", "no_amount", "products", "hour", "we
 
 
 def order_features(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFrame:
-    """One row per order with features, its label and whether it is to be scored."""
+    """One row per order: features, its label as known at the cutoff, its outcome, and whether it is to be scored."""
     lines = priced_lines(spark, tables_dir)
     orders = lines.groupBy("order_id").agg(
         F.min("creation_time").alias("creation_time"),
@@ -36,12 +37,14 @@ def order_features(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFra
         F.coalesce(F.sum("product_quant"), F.lit(0)).alias("units"),
         F.sum("line_amount").alias("amount"),
         F.count_distinct("product_id").alias("products"))
+    cut = ntz(cutoff)
     actions = operational(spark, tables_dir, "order_actions").where(F.col("order_id").isNotNull())
+    cancelled = F.col("action") == "cancel_order"
     per_order = actions.groupBy("order_id").agg(
         F.max(F.when(F.col("action") == "create_order", F.col("user_id"))).alias("user_id"),
-        F.max(F.when(F.col("action") == "cancel_order", 1).otherwise(0)).alias("label"))
-    cut = ntz(cutoff)
-    joined = orders.join(per_order, "order_id", "left").withColumn("label", F.coalesce(F.col("label"), F.lit(0)))
+        F.max(F.when(cancelled & (F.col("action_time") < cut), 1).otherwise(0)).alias("label"),
+        F.max(F.when(cancelled, 1).otherwise(0)).alias("outcome"))
+    joined = orders.join(per_order, "order_id", "left").fillna(0, ["label", "outcome"])
     past = joined.where(F.col("creation_time") < cut).where(F.col("user_id").isNotNull())
     buyers = past.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_c"))
     feats = joined.join(buyers, "user_id", "left")
@@ -63,7 +66,7 @@ def order_features(spark: SparkSession, tables_dir: str, cutoff: str) -> DataFra
         F.coalesce(F.col("buyer_orders"), F.lit(0)).cast("double").alias("buyer_orders"),
         F.coalesce(F.col("buyer_cancel_rate"), F.lit(0.0)).alias("buyer_cancel_rate"),
         F.col("buyer_orders").isNull().cast("double").alias("no_buyer"),
-        F.col("label").cast("double").alias("label"),
+        F.col("label").cast("double").alias("label"), (F.col("outcome") > 0).alias("cancelled"),
         (F.col("creation_time") >= cut).alias("to_score"))
 
 
@@ -86,5 +89,4 @@ def cancel_risk_scores(spark: SparkSession, tables_dir: str, cutoff: str = DEFAU
     model = train_cancel_model(feats.where(~F.col("to_score")))
     scored = model.transform(feats.where(F.col("to_score")))
     return scored.select("order_id", "creation_time", "user_id",
-                         vector_to_array("probability")[1].alias("cancel_score"),
-                         (F.col("label") > 0).alias("cancelled"))
+                         vector_to_array("probability")[1].alias("cancel_score"), "cancelled")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import batch_of, day_key, utc_instant
 from vitrine.operators.keyed import latest_by_key
-from vitrine.plans.sellers import decode_responses, seller_rows
+from vitrine.plans.sellers import decode_responses, latest_fetches, seller_rows
 from vitrine.plans.warehouse import orders_rows
 from vitrine.session import fresh_work_dir, table_path
 from vitrine.sources.files import OPERATIONAL_SCHEMAS
@@ -112,11 +112,12 @@ def orders_upsert_batch(load: StreamLoad):
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         lines = batch.where(F.col("creation_time").isNotNull()).withColumn("insertion_ts", batch_of("creation_time"))
-        lines = lines.withColumn("insertion_day", day_key("insertion_ts")).withColumn("epoch", F.lit(epoch_id))
+        lines = lines.withColumn("insertion_day", day_key("insertion_ts")).withColumn("epoch", F.lit(epoch_id)).persist()
         (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("insertion_day", "epoch").parquet(load.path("stage/order_items")))
         days = [r[0] for r in lines.select("insertion_day").distinct().collect()]
         if not days:
+            lines.unpersist()
             return
         touched = lines.select("order_id", "creation_time").distinct()
         staged = (spark.read.parquet(load.path("stage/order_items"))
@@ -125,6 +126,7 @@ def orders_upsert_batch(load: StreamLoad):
         orders = orders_rows(staged.drop("insertion_day", "epoch"))
         orders.withColumn("_load_seq", F.lit(epoch_id).cast("bigint")).write.mode("append") \
             .parquet(load.path("target/orders"))
+        lines.unpersist()
     return upsert
 
 
@@ -182,44 +184,45 @@ def stream_user_actions_dedup(spark: SparkSession, tables_dir: str, max_files_pe
 
 # -- seller feeds, a newer fetch replacing an older one ----------------------------------
 
+SELLER_COLUMNS = "seller_id bigint, seller_status string, risk_score decimal(9,4), insertion_ts timestamp_ntz"
+
+
 def sellers_upsert_batch(load: StreamLoad):
-    """``foreachBatch`` function: log fetches, then rewrite the runs they touch.
+    """``foreachBatch`` function: log fetches, then rebuild the run days they touch.
 
-    Every fetch is logged (per batch id, overwritten on replay). For each
-    ``(feed, run)`` touched by the batch the winner is the latest fetch in the
-    whole log, so an older fetch arriving late changes nothing. The target's
-    ``(day, feed)`` partitions of touched runs are rewritten from the winner,
-    which retracts sellers the newer fetch no longer lists.
+    Every fetch is logged under its run's day and the batch id (overwritten on replay).
+    A touched day's target partition is rebuilt from all fetches of that day, in whichever
+    batch they came, just as the batch load does: the latest fetch of each feed and run
+    counts, and a seller that several feeds list is one row. So an older fetch arriving
+    late changes nothing, and sellers that a newer fetch no longer lists are retracted.
     """
+    log, target = load.path("stage/seller_fetches"), load.path("target/sellers")
+
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        fetches = batch.select("feed", "run_ts", "fetched_at", "body").withColumn("epoch", F.lit(epoch_id))
-        fetches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch") \
-            .parquet(load.path("stage/seller_fetches"))
-        touched = fetches.select("feed", "run_ts").distinct()
-        logged = spark.read.parquet(load.path("stage/seller_fetches")).join(touched, ["feed", "run_ts"], "left_semi")
-        winners = latest_by_key(logged.drop("epoch"), ["feed", "run_ts"], ["fetched_at", "body"])
-        decoded = decode_responses(winners)
-        runs = [(r[0], r[1]) for r in touched.collect()]
-        out = seller_rows(decoded, keep_feed=True).withColumn("insertion_day", day_key("insertion_ts"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("insertion_day", "feed").parquet(load.path("target/sellers")))
-        written = {(r[0], r[1]) for r in out.select("feed", "insertion_ts").distinct().collect()}
-        empty = spark.createDataFrame([], "seller_id bigint, seller_status string, risk_score decimal(9,4), "
-                                          "insertion_ts timestamp_ntz")
-        for feed, run_ts in runs:
-            if (feed, run_ts) not in written:
-                day = int(run_ts.strftime("%Y%m%d"))
-                empty.write.mode("overwrite").parquet(f"{load.path('target/sellers')}/insertion_day={day}/feed={feed}")
+        fetches = batch.select("feed", "run_ts", "fetched_at", "body", F.lit(epoch_id).alias("epoch"),
+                               F.coalesce(day_key("run_ts"), F.lit(0)).alias("run_day")).persist()
+        fetches.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("run_day", "epoch").parquet(log)
+        days = [r[0] for r in fetches.select("run_day").distinct().collect()]
+        fetches.unpersist()
+        if not days:
+            return
+        logged = spark.read.parquet(log).where(F.col("run_day").isin(days))
+        rows = seller_rows(decode_responses(latest_fetches(logged))) \
+            .withColumn("run_day", F.coalesce(day_key("insertion_ts"), F.lit(0))).persist()
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_day").parquet(target)
+        filled = {r[0] for r in rows.select("run_day").distinct().collect()}
+        rows.unpersist()
+        for day in set(days) - filled:
+            spark.createDataFrame([], SELLER_COLUMNS).write.mode("overwrite").parquet(f"{target}/run_day={day}")
     return upsert
 
 
 def read_sellers_target(load: StreamLoad) -> DataFrame:
-    rows = load.spark.read.schema(
-        "seller_id bigint, seller_status string, risk_score decimal(9,4), insertion_ts timestamp_ntz, "
-        "insertion_day int, feed string").option("basePath", load.path("target/sellers")) \
-        .parquet(load.path("target/sellers"))
-    return rows.select("seller_id", "seller_status", "risk_score", "insertion_ts")
+    target = load.path("target/sellers")
+    rows = load.spark.read.schema(f"{SELLER_COLUMNS}, run_day int").option("basePath", target).parquet(target)
+    return rows.drop("run_day")
 
 
 def stream_sellers_flatten(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None,
