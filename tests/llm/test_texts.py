@@ -117,12 +117,22 @@ def test_context_and_checksums():
     ("", "iban", "GB82WEST12345698765432", " DE"),
     ("password: ", "secret", "hunter2", ", thanks"),
     ("api_key=", "secret", "a1B2" * 80, "\n"),
+    ("password: ", "secret", "correct-horse!battery9", " and more"),
+    ("pwd=", "secret", "P@ssw0rd!23", ""),
+    ("password: ", "secret", "letmein", "\n"),
+    ("The password is ", "secret", "hunter2", "."),
+    ('"password": "', "secret", "two words, 1 quote", '", "user": "x"'),
 ])
 def test_whole_values_are_found(before, kind, value, after):
     found = [s for s in pii.find_spans(before + value + after) if s[1] == kind]
     assert found == [(len(before), kind, len(before) + len(value))]
 
 
+def test_talk_about_passwords_is_no_password():
+    assert not pii.find_spans("Your password is required. The password must be long; passwords: see below\npassword:\n")
+    assert not pii.find_spans("The password is wrong, and the password must have 8 characters.")
+
+
 def test_masking_keeps_all_else(make_docs, odd_rows):
     docs = make_docs([*odd_rows, (7, "write a.b@c.de or 10.0.0.1 now")], spans="x", masked=1)
     out = pii.mask_pii(docs)
@@ -205,3 +215,18 @@ def test_slices_hold_bounded_text():
 def test_checksum_of_ids_is_that_of_zlib(spark):
     row = spark.range(1).select(F.crc32(F.lit(b"\x01\x00\x00\x00")).alias("c")).first()
     assert row.c == zlib.crc32(b"\x01\x00\x00\x00")
+
+
+@pytest.mark.parametrize("line, labels", [
+    ("Licensed under the Mozilla Public License, Version 2.0", {"mpl"}),
+    ("Released under the Apache License", {"apache"}),
+    ("Released under the GPL license", {"gpl-name"}),
+    ("Released under the MIT License", {"mit"}),
+    ("Released under the\nMIT License", {"mit"}),
+    ("Licensed under the Apache License, Version 2.0", {"apache", "apache-2.0"}),
+    ("Sold under the licence of the city", set()),
+])
+def test_notices_need_their_telling_words(line, labels):
+    words = {w for t in licenses.TEMPLATES.values() for w in licenses.words_of(t)}
+    index = licenses.TemplateIndex(licenses.TEMPLATES, dict.fromkeys(words, 1), 0.8, licenses.TELLING)
+    assert {n["label"] for n in licenses.find_notices(index, line, licenses.words_of(line))} == labels

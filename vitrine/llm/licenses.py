@@ -18,16 +18,23 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 # Notices by label; a line, or a stretch over several lines, matches when it holds enough of a notice's words, in any order.
 TEMPLATES = {
+    "apache": "Released under the Apache License",
     "apache-2.0": "Licensed under the Apache License, Version 2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted",
     "cc-by": "Licensed under CC BY 4.0",
     "gpl": "This work is licensed under the GNU General Public License, version 3",
+    "gpl-name": "Released under the GPL license",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
     "mit": "Released under the MIT License",
     "mit-text": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "mpl": "Licensed under the Mozilla Public License",
     "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "public-domain": "This work has been dedicated to the public domain",
     "reserved": "All rights reserved",
 }
+# Words without which a notice is that of another licence, however many others it shares.
+TELLING = {"apache": "apache", "apache-2.0": "apache 2", "cc-by": "cc by", "gpl": "gnu general", "gpl-name": "gpl", "mit": "mit",
+           "mpl": "mozilla", "mpl-2.0": "mozilla", "public-domain": "public domain"}
 MIN_CONTAINMENT = 0.8
 
 NOTICES = pa.list_(pa.struct({"line": pa.int64(), "label": pa.string(), "share": pa.float64()}))
@@ -41,13 +48,15 @@ class TemplateIndex:
     n - needed + 1 rarest (prefix filter). Most lines hold no such word and are left there.
     """
 
-    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float):
+    def __init__(self, templates: dict[str, str], frequency: dict[bytes, int], containment: float,
+                 telling: dict[str, str] | None = None):
         self.rank = {w: k for k, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-        self.notices, self.by_prefix, self.reach = {}, {}, {}
+        self.notices, self.telling, self.by_prefix, self.reach = {}, {}, {}, {}
         for label, template in templates.items():
             ranks = sorted({self.rank[w] for w in words_of(template)})
             needed = max(1, math.ceil(containment * len(ranks) - 1e-9))
             self.notices[label] = frozenset(ranks), needed
+            self.telling[label] = frozenset(self.rank[w] for w in words_of((telling or {}).get(label, "")))
             self.reach[label] = math.ceil(len(words_of(template)) / containment)
             for place, word in enumerate(ranks[:len(ranks) - needed + 1]):
                 self.by_prefix.setdefault(word, []).append((label, place))
@@ -63,12 +72,11 @@ class TemplateIndex:
                 # Length and positional filters: what can still be shared from the first common word on.
                 if label not in tried and min(len(ranks) - at, len(notice) - place) >= needed:
                     shared = len(notice.intersection(ranks))
-                    if shared >= needed:
+                    if shared >= needed and self.telling[label].issubset(ranks):
                         found[label] = shared / len(notice)
                 tried.add(label)
         return found
 
-
     def search_stretches(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Label, first and last word, and share of notices within neighbouring words, wherever lines end.
 
@@ -89,7 +97,7 @@ class TemplateIndex:
                     inside[own[start][1]] -= 1
                     start += 1
                 share = sum(n > 0 for n in inside.values()) / len(notice)
-                if share * len(notice) < needed - 1e-9:
+                if share * len(notice) < needed - 1e-9 or not all(inside[w] for w in self.telling[label]):
                     continue
                 if best and own[start][0] > best[2]:
                     found.append(best)
@@ -145,13 +153,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, phra
 
     ``notices`` lists each line (from 0) that holds at least the share ``containment`` of
     the distinct words of a template, with its label and that share; a notice that runs
-    over line ends counts at the line where it begins. ``phrases`` lists each
+    over line ends counts at the line where it begins. The templates given by default also
+    need the word that tells their licence from others. ``phrases`` lists each
     label found by an exact phrase, with its word places; a phrase may run over line ends.
     The id is in ``doc``. NULL and empty texts have neither; repeated rows are each kept.
     """
+    telling = TELLING if templates is None else {}
     templates = TEMPLATES if templates is None else templates
     phrases = PHRASES if phrases is None else phrases
-    index = TemplateIndex(templates, word_frequencies(docs, templates), containment)
+    index = TemplateIndex(templates, word_frequencies(docs, templates), containment, telling)
 
     def scan(batches):
         for batch in sliced(batches):

@@ -27,6 +27,9 @@ _IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b))[A-Z]{2}")
 _WORD_END = re.compile(r"[A-Z0-9](?= |$)")
 _NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 _SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{6,}+")
+# What follows "password:" up to white space or the closing quote; after "is", only with a digit in it.
+_PASSWORD = re.compile(r"""(?i)(?:password|passwd|passphrase|pwd)["']?(?:\s{0,3}[:=]\s{0,3}|\ is\ (?=[^\s0-9]{0,64}[0-9]))"""
+                       r"""(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"']\S{2,}[^\s,.;:)"'\]}]))""")
 
 # Characters of an account number by country, without spaces.
 IBAN_LENGTH = {code[:2]: int(code[2:]) for code in (
@@ -45,7 +48,8 @@ CONTEXT = {
     "national_id": re.compile(r"(?i)\b(?:ssn|social security|national id|tax id|insurance number)\b"),
     "secret": re.compile(r"(?i)(?:password|passwd|pwd|secret|token|api[ _-]?key|access[ _-]?key|credential)s?\W{1,4}$"),
 }
-_SECRET_HINT = re.compile(r"[Pp](?:ass|ASS|wd|WD)|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Kk]ey|KEY|[Cc]redential|AKIA|ASIA")
+# A text without any of these, in lower case, has no password, token or key.
+SECRET_HINTS = ("pass", "pwd", "secret", "token", "key", "credential", "akia", "asia")
 # Key ids that name themselves by how they begin.
 _KEY_ID = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}$")
 
@@ -114,28 +118,48 @@ def _in_context(text: str, kind: str, spans: Iterator[tuple[int, int]]) -> Itera
             yield start, end
 
 
+def _secrets(text: str) -> Iterator[tuple[int, int]]:
+    """Passwords as they are given, and keys and tokens beside them."""
+    given = [m.span(m.lastindex) for m in _PASSWORD.finditer(text)]
+    yield from given
+    k = 0
+    for start, end in _in_context(text, "secret", _spans(text, _SECRET, lambda m: True)):
+        while k < len(given) and given[k][1] <= start:
+            k += 1
+        if k == len(given) or end <= given[k][0]:
+            yield start, end
+
+
 def find_spans(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all personal data in a text, in order; ends are exclusive.
 
     Emails, network addresses, payment cards (12 to 19 digits with a right check digit)
     and phone numbers (9 to 15 digits after a plus) count wherever they stand. Account
     numbers need right check digits; identity numbers, passwords, tokens and keys need a
-    word before them that says what they are. Passwords, tokens and keys have a digit and
-    at least 6 characters. Spans of one kind never overlap.
+    word before them that says what they are. Tokens and keys have a digit and at least 6
+    characters; a password is all that stands after "password:" up to white space or its
+    closing quote, from 4 characters on. Spans of one kind never overlap.
     """
     found = {"email": _emails(text)}
-    if not _DIGIT.search(text):  # every other kind has one
-        return [(start, "email", end) for start, end in found["email"]]
+    lowered = text.lower()
+    if any(hint in lowered for hint in SECRET_HINTS):
+        found["secret"] = _secrets(text)
+    if _DIGIT.search(text):  # every other kind has one
+        found |= _numbers(text)
+    order = {kind: k for k, kind in enumerate(KINDS)}
+    return sorted(((start, kind, end) for kind, spans in found.items() for start, end in spans),
+                  key=lambda s: (s[0], order[s[1]]))
+
+
+def _numbers(text: str) -> dict[str, Iterator[tuple[int, int]]]:
+    """Spans of all kinds that consist of digits mostly."""
+    found = {}
     found["phone"] = _spans(text, _PHONE, lambda m: 9 <= len(_digits(m)) <= 15) if "+" in text else ()
     found["ip"] = _spans(text, _IP, _is_address)
     found["card"] = _spans(text, _CARD, lambda m: 12 <= len(d := _digits(m)) <= 19 and luhn(d))
     found["iban"] = _in_context(text, "iban", _accounts(text))
     found["national_id"] = _in_context(text, "national_id", _spans(text, _NATIONAL_ID, lambda m: m[:3] not in ("000", "666")))
-    if _SECRET_HINT.search(text):
-        found["secret"] = _in_context(text, "secret", _spans(text, _SECRET, lambda m: True))
-    order = {kind: k for k, kind in enumerate(KINDS)}
-    return sorted(((start, kind, end) for kind, spans in found.items() for start, end in spans),
-                  key=lambda s: (s[0], order[s[1]]))
+    return found
 
 
 def mask(text: str, spans: list[tuple[int, str, int]]) -> str:
