@@ -70,8 +70,8 @@ def read_archive(spark: SparkSession, location: str, name: str, fmt: str | None
     cols = []
     for f in target.fields:
         c = F.col(f.name)
-        if isinstance(f.dataType, T.StringType):
-            c = F.when(c == "", F.lit(None).cast("string")).otherwise(c)
+        if fmt == "csv" and isinstance(f.dataType, T.StringType):
+            c = F.when(c != "", c)
         elif fmt == "csv":
             # A non-numeric id fails the read, also outside ANSI mode.
             typed = c.try_cast(f.dataType)
