@@ -56,7 +56,7 @@ def read_archive(spark: SparkSession, location: str, name: str, fmt: str | None
     """Read one archive export, as CSV text or as Parquet, into its typed schema.
 
     CSV is read all-text and the id columns are then cast (a non-numeric id
-    fails the job). In both formats an empty text field counts as missing.
+    fails the job). An empty text field counts as missing in CSV alone.
     ``location`` is the archive's file or folder; ``fmt`` defaults from its
     extension.
     """
