@@ -1,11 +1,12 @@
 """Demand forecasts against a plain forecast, and exact ranks against sorting."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from vitrine.operators.ranking import score_in_parts, smallest_values
-from vitrine.plans.demand import FORECAST_START, demand_forecast
+from vitrine.plans.demand import FORECAST_START, demand_forecast, price_change_effect
 from vitrine.sources.files import OPERATIONAL_SCHEMAS, operational
 
 
@@ -44,3 +45,20 @@ def test_ranks_equal_sorting(spark):
     scored = full.select("v", score_in_parts(full, "v", len(values)).alias("part")).distinct().collect()
     assert all(r.part == 1 + 5 * sum(v < r.v for v in values) // len(values) for r in scored)
     assert smallest_values(df.where("false"), "v", [1]) == []
+
+
+def test_sales_around_price_changes_are_never_paired_with_them(spark, tmp_path):
+    start, count = dt.datetime(2022, 9, 1), 30_000  # one product, with a sale and a new price every minute
+    minute = F.lit(start).cast("timestamp_ntz") + F.make_dt_interval(mins=F.col("id").cast("int"))
+    spark.range(count).select(F.lit(1).cast("bigint").alias("order_id"), F.lit(1).cast("bigint").alias("product_id"),
+                              F.lit(2).alias("product_quant"), minute.alias("creation_time")).write.parquet(f"{tmp_path}/order_lines.parquet")
+    spark.range(count).select(F.lit(1).cast("bigint").alias("product_id"), F.lit("x").alias("name"), F.col("id").alias("price"),
+                              minute.alias("update_ts")).write.parquet(f"{tmp_path}/price_updates.parquet")
+    began = time.monotonic()
+    rows = price_change_effect(spark, str(tmp_path)).collect()
+    assert time.monotonic() - began < 30  # pairing them takes minutes
+    week = 7 * 24 * 60
+    assert len(rows) == count - 1
+    for r in rows:
+        k = r.new_price
+        assert (r.units_before, r.units_after) == (2 * min(k, week), 2 * min(count - k, week))

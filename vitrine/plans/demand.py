@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import ntz
-from vitrine.operators.joins import join_dimension
 from vitrine.operators.keyed import snapshot
 from vitrine.plans.prices import price_change_log
 from vitrine.sources.files import operational
@@ -17,21 +16,30 @@ FORECAST_START = "2022-10-25 00:00:00"
 def price_change_effect(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
     """Units sold of a product in the ``days`` before and after each change of its price.
 
-    Both spans are exact to the instant. Each change meets only the sales of the dates that
-    its spans touch, so a product with many sales and changes does not pair them all.
+    Both spans are exact to the instant. They follow from the units sold before three instants
+    (the change and both ends), which running totals give, so that a product with many sales
+    and many changes never pairs them.
     """
     changes = snapshot(price_change_log(spark, tables_dir))
-    span = F.make_dt_interval(F.lit(days))
-    touched = changes.select("product_id", "changed_at", F.explode(F.sequence(
-        F.to_date(F.col("changed_at") - span), F.to_date(F.col("changed_at") + span))).alias("day"))
+    span, change = F.make_dt_interval(F.lit(days)), F.col("changed_at")
+    ends = changes.select("product_id", "changed_at", F.inline(F.array(*[
+        F.struct(time.alias("time"), F.lit(before).alias("before"), F.lit(after).alias("after"))
+        for time, before, after in ((change - span, -1, 0), (change, 1, -1), (change + span, 0, 1))])))
     sales = (operational(spark, tables_dir, "order_lines").where("creation_time IS NOT NULL AND product_quant IS NOT NULL")
-             .select("product_id", "creation_time", "product_quant", F.to_date("creation_time").alias("day")))
-    time, change = F.col("creation_time"), F.col("changed_at")
-    near = join_dimension(sales, touched, ["product_id", "day"], "inner").where(
-        (time >= change - span) & (time < change + span))
-    units = near.groupBy("product_id", "changed_at").agg(
-        F.sum(F.when(time < change, F.col("product_quant"))).alias("before"),
-        F.sum(F.when(time >= change, F.col("product_quant"))).alias("after"))
+             .select("product_id", F.col("creation_time").alias("time"), F.col("product_quant").cast("bigint").alias("units")))
+    moments = sales.unionByName(ends, allowMissingColumns=True).withColumn("day", F.to_date("time"))
+    # Totals run over a product's days, then within each day, so no task sorts all sales of a product.
+    # Of equal times, ends come before sales: a sale counts from its own instant on.
+    earlier_days = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    same_day = Window.partitionBy("product_id", "day").orderBy("time", F.col("units").isNotNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    by_day = (moments.groupBy("product_id", "day").agg(F.sum("units").alias("units"))
+              .select("product_id", "day", F.sum("units").over(earlier_days).alias("earlier")))
+    sold = (moments.withColumn("today", F.sum("units").over(same_day)).where("changed_at IS NOT NULL")
+            .join(by_day, ["product_id", "day"])
+            .withColumn("sold", F.coalesce("earlier", F.lit(0)) + F.coalesce("today", F.lit(0))))
+    units = sold.groupBy("product_id", "changed_at").agg(
+        F.sum(F.col("sold") * F.col("before")).alias("before"), F.sum(F.col("sold") * F.col("after")).alias("after"))
     return changes.join(units, ["product_id", "changed_at"], "left").select(
         "product_id", "changed_at", "old_price", "new_price",
         F.coalesce("before", F.lit(0)).alias("units_before"), F.coalesce("after", F.lit(0)).alias("units_after"))
