@@ -56,3 +56,12 @@ def test_alerts_after_a_day_once_and_across_a_restart(spark, tmp_path):
     # An action exactly a day before the latest capture is still waited for.
     assert seen[2] == [(2, at(2)), (4, at(41))]
     assert seen[3] == [(2, at(2)), (2, at(2 + 24 * 9)), (4, at(41))]
+
+
+def test_what_alerts_wait_for_is_kept_in_files(spark, tmp_path):
+    load, folder = StreamLoad(spark, str(tmp_path / "load")), str(tmp_path / "log")
+    seen = dt.datetime(2022, 9, 1)
+    spark.createDataFrame([("order_items", k, seen, seen, 1) for k in range(9)], LOG).write.parquet(folder)
+    alerts.start_actions_without_lines(table_stream(spark, folder, "capture_log"), table_stream(spark, folder, "capture_log"), load)
+    assert not (tmp_path / "load/_checkpoints/actions_without_lines/state").exists()  # operators' state must fit memory
+    assert alerts.read_alerts(load).isEmpty()
