@@ -2,6 +2,7 @@
 
 import json
 import os
+import time
 
 import pytest
 
@@ -54,3 +55,19 @@ def test_a_page_that_keeps_failing_fails_the_run_and_keeps_what_is_stored(spark,
     pages = fetch_pages(feeds, ["name"], logged_api(str(log)), store)
     assert sorted((r.name, r.page) for r in pages.collect()) == [("a", p) for p in range(1, 6)] + [("b", 1)]
     assert (log / "a-1").read_text() == "x"
+
+
+def test_a_slow_feed_holds_up_no_others(spark, tmp_path):
+    feeds = spark.createDataFrame([(f"f{n}",) for n in range(16)], "name string").coalesce(1)
+    log = tmp_path / "log"
+    log.mkdir()
+
+    def request(feed, page):
+        """Answers once more feeds are being fetched than there are tasks at a time."""
+        (log / feed["name"]).touch()
+        end = time.monotonic() + 20
+        while len(os.listdir(log)) < 10:
+            assert time.monotonic() < end, "each feed waits for the one before"
+            time.sleep(0.05)
+        return "[1]" if page == 1 else "[]"
+    assert fetch_pages(feeds, ["name"], request, str(tmp_path / "pages")).count() == 16

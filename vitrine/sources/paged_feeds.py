@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ Request = Callable[[dict, int], str]
 ATTEMPTS, WAIT_SECONDS = 4, 1.0
 # Pages of each feed that one round fetches before they are stored.
 PAGES_PER_ROUND = 3
+# Feeds that one task fetches at the same time, so that waiting for one holds up no others.
+FEEDS_AT_ONCE = 32
 
 
 def persistent(request: Request, attempts: int = ATTEMPTS, wait_seconds: float = WAIT_SECONDS) -> Request:
@@ -57,17 +60,23 @@ def fetch_pages(feeds: DataFrame, key: list[str], request: Request, folder: str,
     """
     ask, wanted = persistent(request), feeds.select(*key, F.struct("*").alias("_whole"))
 
+    def next_pages(feed: dict, page: int) -> list[str]:
+        bodies = []
+        while len(bodies) < PAGES_PER_ROUND and (not bodies or bodies[-1] != "[]"):
+            bodies.append(ask(feed, page + len(bodies)).strip())
+        return bodies
+
     def fetch(batches):
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1)
-                feed, page = row.column("_whole").to_pylist()[0], row.column("_next").to_pylist()[0]
-                bodies = []
-                while len(bodies) < PAGES_PER_ROUND and (not bodies or bodies[-1] != "[]"):
-                    bodies.append(ask(feed, page + len(bodies)).strip())
-                pages = pa.array(range(page, page + len(bodies)), pa.int32())
-                yield pa.RecordBatch.from_arrays([*[pa.concat_arrays([row.column(c)] * len(bodies)) for c in key], pages, pa.array(bodies)],
-                                                 names=[*key, "page", "body"])
+        with ThreadPoolExecutor(FEEDS_AT_ONCE) as pool:
+            for batch in batches:
+                for k in range(0, len(batch), FEEDS_AT_ONCE):
+                    part = batch.slice(k, FEEDS_AT_ONCE)
+                    first = part.column("_next").to_pylist()
+                    found = list(pool.map(next_pages, part.column("_whole").to_pylist(), first))
+                    of = pa.array([row for row, bodies in enumerate(found) for _ in bodies], pa.int64())
+                    pages = pa.array([first[row] + n for row, bodies in enumerate(found) for n in range(len(bodies))], pa.int32())
+                    yield pa.RecordBatch.from_arrays([*[part.column(c).take(of) for c in key], pages, pa.array(sum(found, []), pa.string())],
+                                                     names=[*key, "page", "body"])
 
     while rounds is None or rounds > 0:
         stored = stored_pages(feeds, key, folder)
