@@ -360,6 +360,15 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, got)) == [(k, count[k], want[k], want[k] == k) for k in range(len(table))]
 
 
+def test_intervals_are_sent_to_few_tiles(spark):
+    n = 320  # intervals, all near each other: 51,360 pairs
+    pairs = spark.range(n * n).selectExpr("id DIV 320 AS a", "id % 320 AS b").where("a <= b")
+    tiles = vectors.tiled(pairs, n)
+    assert tiles.count() == n * (n + 1) // 2
+    sent = tiles.selectExpr("tile", "explode(array(a, b)) AS at").distinct().count()
+    assert sent == n * 10  # once to each of ten tiles
+
+
 def test_vectors_that_link_with_nothing(spark):
     table = spark.createDataFrame([(1, None), (2, [0.0, 0.0]), (2, [0.0, 0.0])], "vec_id bigint, embedding array<float>")
     assert sorted(map(tuple, vectors.link_vectors(table).collect())) == [(1, 0, 1, True), (2, 0, 2, True), (2, 0, 2, True)]

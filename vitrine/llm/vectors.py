@@ -19,6 +19,9 @@ INTERVAL = 2_048
 SUB_INTERVAL = 256
 # Intervals joined into one of the next level.
 FAN_OUT = 8
+# Intervals on either side of a tile, which one task compares at a time, at most (1 MB each for 64
+# dimensions); with few intervals, tiles are smaller so that there are enough for all tasks.
+TILE, TILES_PER_SIDE = 32, 8
 # Room for rounding when distances between boxes are compared with the join distance.
 ROUNDING = 1e-9
 
@@ -133,44 +136,56 @@ def near_intervals(boxes: DataFrame, distance: float) -> DataFrame:
 
 
 def _compare(min_cosine: float, distance: float, directions: np.ndarray):
-    """Links between the vectors of two intervals: for each linked vector its root and how many it meets."""
-    def sides(row, side):
-        ids = np.array(row[f"ids_{side}"])
-        unit = np.frombuffer(row[f"unit_{side}"]).reshape(len(ids), -1)
-        parts = [slice(k, k + SUB_INTERVAL) for k in range(0, len(ids), SUB_INTERVAL)]
-        near = unit @ directions
-        return ids, np.array(row[f"copies_{side}"]), unit, [(p, near[p].min(axis=0), near[p].max(axis=0)) for p in parts]
-
-    def compare(batches):
-        for batch in batches:
-            for k in range(len(batch)):
-                row = batch.slice(k, 1).to_pylist()[0]
-                same = row["a"] == row["b"]
-                (ids_a, copies_a, unit_a, parts_a), (ids_b, copies_b, unit_b, parts_b) = sides(row, "a"), sides(row, "b")
-                met_a, met_b = np.zeros(len(ids_a), dtype=np.int64), np.zeros(len(ids_b), dtype=np.int64)
-                links = [np.zeros((2, 0), dtype=np.int64)]
-                for pa_, low_a, high_a in parts_a:
-                    for pb, low_b, high_b in parts_b:
-                        gap = np.maximum(np.maximum(low_a - high_b, low_b - high_a), 0)
-                        if gap @ gap > distance * distance + ROUNDING:
-                            continue
-                        linked = unit_a[pa_] @ unit_b[pb].T >= min_cosine
-                        if same and pa_ == pb:
-                            np.fill_diagonal(linked, False)
-                        met_a[pa_] += linked @ copies_b[pb]
-                        if not same:
-                            met_b[pb] += copies_a[pa_] @ linked
-                        i, j = np.nonzero(linked)
-                        links.append(np.array([i + pa_.start, j + pb.start + (0 if same else len(ids_a))]))
-                ids = ids_a if same else np.r_[ids_a, ids_b]
-                met = met_a if same else np.r_[met_a, met_b]
-                root = local_roots(len(ids), *np.concatenate(links, axis=1))
-                at = np.flatnonzero(met)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(ids[root[at]]), pa.array(met[at])],
-                                                 names=["a", "b", "n_links"])
+    """Links between the vectors of the pairs of one tile: for each linked vector its root and how many it meets."""
+    def compare(pairs: pa.Table, data: pa.Table) -> pa.Table:
+        blocks, size = {}, 0
+        for k in range(len(data)):
+            unit = np.frombuffer(data["unit"][k].as_buffer()).reshape(len(data["ids"][k]), -1)
+            near = unit @ directions
+            parts = [slice(at, min(at + SUB_INTERVAL, len(unit))) for at in range(0, len(unit), SUB_INTERVAL)]
+            blocks[data["at"][k].as_py()] = size, unit, [(p, near[p].min(axis=0), near[p].max(axis=0)) for p in parts]
+            size += len(unit)
+        ids, copies = (np.concatenate([data[c][k].values.to_numpy() for k in range(len(data))]) for c in ("ids", "copies"))
+        met, links = np.zeros(size, dtype=np.int64), [np.zeros((2, 0), dtype=np.int64)]
+        for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+            (start_a, unit_a, parts_a), (start_b, unit_b, parts_b) = blocks[a], blocks[b]
+            found = [np.zeros((2, 0), dtype=np.int64)]
+            for pa_, low_a, high_a in parts_a:
+                for pb, low_b, high_b in parts_b:
+                    gap = np.maximum(np.maximum(low_a - high_b, low_b - high_a), 0)
+                    if gap @ gap > distance * distance + ROUNDING:
+                        continue
+                    linked = unit_a[pa_] @ unit_b[pb].T >= min_cosine
+                    if a == b and pa_ == pb:
+                        np.fill_diagonal(linked, False)
+                    i, j = np.nonzero(linked)
+                    if len(i):
+                        in_a, in_b = slice(start_a + pa_.start, start_a + pa_.stop), slice(start_b + pb.start, start_b + pb.stop)
+                        met[in_a] += linked @ copies[in_b]
+                        if a != b:
+                            met[in_b] += copies[in_a] @ linked
+                        found.append(np.array([i + pa_.start, j + pb.start + (0 if a == b else len(unit_a))]))
+            # What a pair of intervals links is kept as one link a vector, however many there are.
+            place = np.arange(start_a, start_a + len(unit_a))
+            if a != b:
+                place = np.r_[place, np.arange(start_b, start_b + len(unit_b))]
+            root = local_roots(len(place), *np.concatenate(found, axis=1))
+            lower = np.flatnonzero(root != np.arange(len(root)))
+            links.append(np.array([place[lower], place[root[lower]]]))
+        root, at = local_roots(size, *np.concatenate(links, axis=1)), np.flatnonzero(met)
+        return pa.table({"a": ids[at], "b": ids[root[at]], "n_links": met[at]})
     return compare
 
 
+def tiled(pairs: DataFrame, intervals: int) -> DataFrame:
+    """Pairs (a, b) of intervals with the ``tile`` that compares them, up to ``TILE`` intervals on either side.
+
+    An interval is sent to each tile once, not once for each interval it is compared with.
+    """
+    side = max(1, min(TILE, intervals // TILES_PER_SIDE))
+    return pairs.withColumn("tile", F.shiftleft(F.floor(F.col("a") / side), 31) + F.floor(F.col("b") / side))
+
+
 def link_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     """Per row: vec_id, n_links, component_id and kept, linking vectors of at least ``min_cosine``.
 
@@ -193,10 +208,11 @@ def link_vectors(vectors: DataFrame, min_cosine: float = 0.95) -> DataFrame:
     intervals = parts.withColumn("at", start[F.col("part")] + F.col("place"))
 
     pairs = near_intervals(intervals.select("at", "low", "high"), distance)
-    for side in "ab":
-        data = intervals.select(F.col("at").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in ("ids", "copies", "unit")])
-        pairs = pairs.join(data, side)
-    links = pairs.mapInArrow(_compare(min_cosine, distance, directions), "a bigint, b bigint, n_links bigint").checkpoint()
+    pairs = tiled(pairs, sum(n for _, n in sizes)).checkpoint()
+    needed = pairs.select(F.col("tile").alias("to"), F.explode(F.array("a", "b")).alias("at")).distinct()
+    data = needed.join(intervals.select("at", "ids", "copies", "unit"), "at")
+    links = pairs.groupBy("tile").cogroup(data.groupBy("to")).applyInArrow(
+        _compare(min_cosine, distance, directions), "a bigint, b bigint, n_links bigint").checkpoint()
 
     met = links.groupBy("a").agg(F.sum("n_links").alias("met")).withColumnRenamed("a", "id")
     groups = label_components(distinct.select(F.col("id").alias("node"), F.col("id").alias("value")), links.select("a", "b"))
