@@ -251,3 +251,12 @@ def test_loads_after_a_compaction_read_the_same_as_without(spark, tmp_path):
             W.compact(compacted, "users")
         found = [sorted(map(tuple, wh.read_target("users").collect()), key=repr) for wh in (plain, compacted)]
         assert found[0] == found[1]
+
+
+def test_tasks_take_little_of_compact_tables(spark, small_dir):
+    from vitrine.sources.files import operational
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3m")
+    operational(session, small_dir, "order_lines")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "3m"  # what a session sets itself stays
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"

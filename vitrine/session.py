@@ -63,6 +63,18 @@ def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/vitrine/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def limit_tasks(spark: SparkSession) -> None:
+    """Let each task take 16 MB of files or shuffled rows, unless the session sets its own sizes.
+
+    The shop's tables are ids and times, stored in a few bytes a row. What Spark gives a task
+    by default, 128 and 64 MB, grows to gigabytes there once it is hashed or sorted.
+    """
+    for key, default in (("spark.sql.files.maxPartitionBytes", "134217728b"),
+                         ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b")):
+        if spark.conf.get(key) == default:
+            spark.conf.set(key, "16m")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one input table inside a folder of Parquet tables."""
     return os.path.join(tables_dir, f"{name}.parquet")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrine.operators.keyed import LoadSequence
-from vitrine.session import table_path
+from vitrine.session import limit_tasks, table_path
 from vitrine.specs import schema
 
 # Archive exports: ids are integers, everything else is text as exported.
@@ -60,6 +60,7 @@ def read_archive(spark: SparkSession, location: str, name: str, fmt: str | None
     ``location`` is the archive's file or folder; ``fmt`` defaults from its
     extension.
     """
+    limit_tasks(spark)
     ddl = ARCHIVE_SCHEMAS[name]
     target = schema(ddl)
     fmt = fmt or ("csv" if location.endswith(".csv") else "parquet")
@@ -121,4 +122,5 @@ def archive(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def operational(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """An operational table from a folder of Parquet tables, explicit schema."""
+    limit_tasks(spark)
     return spark.read.schema(schema(OPERATIONAL_SCHEMAS[name])).parquet(table_path(tables_dir, name))
