@@ -260,3 +260,15 @@ def test_tasks_take_little_of_compact_tables(spark, small_dir):
     operational(session, small_dir, "order_lines")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "3m"  # what a session sets itself stays
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_a_large_first_load_gets_more_buckets(spark, small_dir, tmp_path, monkeypatch):
+    from vitrine.sources import layers
+    monkeypatch.setattr(layers, "LOAD_BUCKET_BYTES", 1000)
+    wh = layers.Warehouse(spark, str(tmp_path / "wh"))
+    wh.expect_size(20_000)
+    batches = W.all_batches(spark, small_dir, "order_items")
+    W.load_batch(wh, "orders", batches)
+    files = wh.read("target", "orders").inputFiles()
+    assert layers.TARGET_BUCKETS < len(files) <= 20
+    assert wh.read_target("orders").count() == W.latest_in_batch("orders", W.orders_rows(batches)).count()

@@ -281,6 +281,7 @@ def _load_all(spark: SparkSession, tables_dir: str, table: str, stage_table: str
     """
     wh = new_warehouse(spark, f"load-{table}")
     wh.stage_overwrite_days(stage_table, all_batches(spark, tables_dir, stage_table), [])
+    wh.expect_size(wh.stored_bytes("stage", stage_table))
     load_batch(wh, table, wh.read("stage", stage_table))
     return wh.read_target(table)
 

@@ -30,6 +30,8 @@ LAYERS = {"source": SOURCE, "stage": STAGE, "target": TARGET}
 # Buckets of a new target table; compaction sets their number anew by the size of the table.
 TARGET_BUCKETS = 16
 BUCKET_BYTES = 256 << 20
+# Staged bytes for each bucket of a target whose first load is large.
+LOAD_BUCKET_BYTES = 16 << 20
 
 
 def day_of(job_time: str) -> int:
@@ -107,6 +109,14 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet "
             f"CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS LOCATION '{location}'")
 
+    def stored_bytes(self, layer: str, table: str) -> int:
+        """Size of a table's files, from their listing."""
+        return int(self.read(layer, table)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+    def expect_size(self, size: int) -> None:
+        """Give targets created from now on enough buckets for a first load of about ``size`` bytes."""
+        self.target_buckets = max(self.target_buckets, -(-size // LOAD_BUCKET_BYTES))
+
     def rewrite_target(self, table: str, rows: DataFrame) -> str:
         """Write ``rows`` as the target's new content in a new location; switch readers.
 
@@ -116,7 +126,7 @@ class Warehouse:
         """
         spec = self.spec("target", table)
         seq = LoadSequence.next()
-        stored = int(self.read("target", table)._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        stored = self.stored_bytes("target", table)
         location = f"{self.root}/target/{table}@{seq}-{max(self.target_buckets, -(-stored // BUCKET_BYTES))}"
         staging = f"`{self.namespace('target')}`.`{table}__{seq}`"
         self._create_target(staging, table, location)
@@ -282,5 +292,8 @@ class Warehouse:
         seq = load_seq if load_seq is not None else LoadSequence.next()
         out = rows.withColumn(LOAD_SEQ, F.lit(seq).cast("bigint")).select(
             *[F.col(c).cast(spec.schema[c].dataType) for c in spec.columns])
+        if self.target_buckets > TARGET_BUCKETS:
+            # Many buckets: one file each, not one from every task.
+            out = out.repartition(self.target_buckets, *spec.key)
         out.write.insertInto(self.target_table(table))
         return seq
