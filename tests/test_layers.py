@@ -272,3 +272,10 @@ def test_a_large_first_load_gets_more_buckets(spark, small_dir, tmp_path, monkey
     files = wh.read("target", "orders").inputFiles()
     assert layers.TARGET_BUCKETS < len(files) <= 20
     assert wh.read_target("orders").count() == W.latest_in_batch("orders", W.orders_rows(batches)).count()
+
+
+def test_compaction_derives_orders_once(spark, small_dir, monkeypatch):
+    derived, rows = [], W.orders_rows
+    monkeypatch.setattr(W, "orders_rows", lambda staged: derived.append(1) or rows(staged))
+    sizes = {r.table_name: (r.stored_rows, r.compacted_rows) for r in W.compact_targets(spark, small_dir).collect()}
+    assert len(derived) == 1 and all(stored == 2 * compacted for stored, compacted in sizes.values())

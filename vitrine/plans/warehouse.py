@@ -253,8 +253,8 @@ def latest_in_batch(table: str, rows: DataFrame) -> DataFrame:
     return latest_by_key(rows, TARGET[table].key, ["insertion_ts", *TARGET_TIE_BREAK[table]])
 
 
-def load_batch(wh: Warehouse, table: str, staged: DataFrame) -> int:
-    """Promote a staged users/user_actions/orders batch: append, read latest-per-key."""
+def batch_rows(table: str, staged: DataFrame) -> DataFrame:
+    """A staged users/user_actions/orders batch as target rows, one per key."""
     if table == "users":
         rows = users_rows(staged)
     elif table == "user_actions":
@@ -263,7 +263,12 @@ def load_batch(wh: Warehouse, table: str, staged: DataFrame) -> int:
         rows = orders_rows(staged)
     else:
         raise ValueError(table)
-    return wh.append_target(table, latest_in_batch(table, rows))
+    return latest_in_batch(table, rows)
+
+
+def load_batch(wh: Warehouse, table: str, staged: DataFrame) -> int:
+    """Promote a staged users/user_actions/orders batch: append, read latest-per-key."""
+    return wh.append_target(table, batch_rows(table, staged))
 
 
 def all_batches(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
@@ -511,18 +516,16 @@ def compact_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     from vitrine.plans.prices import price_states
     from vitrine.plans.sellers import seller_rows, staged_responses
     wh = new_warehouse(spark, "compact")
-    # Two loads per table, so compaction has superseded rows to drop.
-    for table, stage_table in (("users", "users"), ("user_actions", "user_actions"), ("orders", "order_items")):
-        batches = all_batches(spark, tables_dir, stage_table)
-        load_batch(wh, table, batches)
-        load_batch(wh, table, batches)
     from vitrine.operators.history import build_versions
-    versions = build_versions(price_states(spark, tables_dir), "product_id", "update_ts", ["price", "name"])
-    wh.append_target("products", versions)
-    wh.append_target("products", versions)
-    sellers = seller_rows(staged_responses(spark, tables_dir))
-    wh.append_target("sellers", sellers)
-    wh.append_target("sellers", sellers)
+    loads = {table: batch_rows(table, all_batches(spark, tables_dir, stage_table))
+             for table, stage_table in (("users", "users"), ("user_actions", "user_actions"), ("orders", "order_items"))}
+    loads["products"] = build_versions(price_states(spark, tables_dir), "product_id", "update_ts", ["price", "name"])
+    loads["sellers"] = seller_rows(staged_responses(spark, tables_dir))
+    # Two loads per table, so compaction has superseded rows to drop. Their rows are derived once.
+    for table, rows in loads.items():
+        derived = snapshot(rows)
+        wh.append_target(table, derived)
+        wh.append_target(table, derived)
     stored = {t: wh.read("target", t).count() for t in TARGET}
     parts = []
     for table in TARGET:
