@@ -262,6 +262,23 @@ def test_tasks_take_little_of_compact_tables(spark, small_dir):
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
 
 
+def test_a_replay_reads_the_source_once_for_all_days(spark, small_dir, tmp_path):
+    from vitrine.sources import layers
+    reads, source = [], W.parquet_source(spark, small_dir)
+    runs = W.run_times("2022-08-25 00:00:00", "2022-08-27 00:00:00")
+
+    def counted(name):
+        reads.append(name)
+        return source(name)
+    day = W.split_by_day(layers.Warehouse(spark, str(tmp_path)), counted, runs[0], runs[-1])
+    before = len(reads)
+    for t in runs:
+        for table in W.STAGE_TABLES:
+            want = W.extract_window(source, table, W.shift(t, -1), t).collect()
+            assert sorted(map(repr, W.extract_window(day(t), table, W.shift(t, -1), t).collect())) == sorted(map(repr, want))
+    assert len(reads) == before
+
+
 def test_a_large_first_load_gets_more_buckets(spark, small_dir, tmp_path, monkeypatch):
     from vitrine.sources import layers
     monkeypatch.setattr(layers, "LOAD_BUCKET_BYTES", 1000)

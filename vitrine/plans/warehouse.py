@@ -31,6 +31,9 @@ DEFAULT_RUN = "2022-09-15 00:00:00"
 BACKFILL_FIRST = "2022-08-02 00:00:00"
 BACKFILL_LAST = "2022-11-01 00:00:00"
 
+# Files that hold one day of a source table split by day, at most.
+FILES_PER_DAY = 4
+
 STAGE_TABLES = [t for t, _, _ in EXTRACTS]
 SOURCE_OF = {t: (src, ts) for t, src, ts in EXTRACTS}
 
@@ -467,21 +470,45 @@ class RunLog:
         self.wh.spark.createDataFrame([(run_time,)], "run_time string").write.mode("append").parquet(self.path)
 
 
+def split_by_day(wh: Warehouse, source: SourceReader, first: str, last: str) -> Callable[[str], SourceReader]:
+    """Copy what the runs from ``first`` to ``last`` extract into a folder for each day; return each run's reader.
+
+    So a run reads its own day alone, and many runs together read the source once.
+    """
+    root, schemas = f"{wh.root}/_days/{LoadSequence.next()}", {src: source(src).schema for src, _ in SOURCE_OF.values()}
+
+    def split(src: str, ts: str) -> None:
+        rows = incremental_filter(source(src), ts, shift(first, -1), last)
+        (rows.withColumn("_day", day_key(ts)).repartition("_day", F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_DAY)))
+         .write.partitionBy("_day").parquet(f"{root}/{src}"))
+
+    def reader(job_time: str) -> SourceReader:
+        def read(src: str) -> DataFrame:
+            try:
+                return wh.spark.read.schema(schemas[src]).parquet(f"{root}/{src}/_day={day_of(shift(job_time, -1))}")
+            except AnalysisException as e:
+                if not path_missing(e):
+                    raise
+                return wh.spark.createDataFrame([], schemas[src])
+        return read
+
+    run_concurrently([(lambda src=src, ts=ts: split(src, ts)) for src, ts in SOURCE_OF.values()])
+    return reader
+
+
 def replay_runs(wh: Warehouse, source: SourceReader, responses: DataFrame, first: str, last: str,
                 stop_after: int | None = None) -> bool:
     """Run every day from ``first`` to ``last`` in order, skipping finished ones."""
     log = RunLog(wh, "daily-runs")
     done = log.finished()
-    ran = 0
-    for t in run_times(first, last):
-        if t in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            return False
-        warehouse_run(wh, source, responses, t)
+    left = [t for t in run_times(first, last) if t not in done]
+    todo = left[:stop_after]
+    if todo:
+        source_of = split_by_day(wh, source, todo[0], todo[-1])
+    for t in todo:
+        warehouse_run(wh, source_of(t), responses, t)
         log.record(t)
-        ran += 1
-    return True
+    return len(todo) == len(left)
 
 
 def daily_runs_replay(spark: SparkSession, tables_dir: str, first: str = BACKFILL_FIRST,
