@@ -143,3 +143,10 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir, tmp_pa
             assert normalise(job(spark, small_dir).collect()) == expected(name, small_dir)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_streams_give_tasks_little_of_compact_tables(spark, small_dir):
+    from vitrine.streaming.jobs import table_stream
+    session = spark.newSession()
+    table_stream(session, f"{small_dir}/order_lines.parquet", "order_lines")
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "16m"

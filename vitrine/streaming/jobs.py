@@ -26,7 +26,7 @@ from vitrine.functions import batch_of, day_key, utc_instant
 from vitrine.operators.keyed import latest_by_key
 from vitrine.plans.sellers import decode_responses, latest_fetches, seller_rows
 from vitrine.plans.warehouse import orders_rows
-from vitrine.session import fresh_work_dir, table_path
+from vitrine.session import fresh_work_dir, limit_tasks, table_path
 from vitrine.sources.files import OPERATIONAL_SCHEMAS
 from vitrine.sources.layers import path_missing
 from vitrine.specs import schema
@@ -41,6 +41,7 @@ def table_stream(spark: SparkSession, location: str, name: str, max_files_per_tr
     stored as a single local file is streamed from its folder with a file
     name filter.
     """
+    limit_tasks(spark)
     reader = spark.readStream.schema(schema(OPERATIONAL_SCHEMAS[name]))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
