@@ -56,3 +56,12 @@ def test_copies_odd_rows_and_few_vectors(spark):
     alone = df.where("vec_id = 100")
     assert neighbours.nearest_rows(alone, alone.vec_id == 100, 20).count() == 0
     assert neighbours.nearest_rows(df.limit(0), df.vec_id == 1, 20).count() == 0
+
+
+def test_vectors_are_sent_in_proportion_to_their_number(spark):
+    rng = np.random.default_rng(3)
+    for count in (200, 1600):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(count, 8)))], "first bigint, embedding array<double>")
+        nodes = neighbours.number_nodes(neighbours.place_nodes(df.repartition(8)))
+        sent = neighbours.meetings(neighbours.first_lists(nodes, 10), nodes, 10)
+        assert count * 10 < sent.count() <= count * (10 + neighbours.LISTED_BY + 1)

@@ -30,8 +30,8 @@ TAKEN = 8
 ORDERS, HYPERPLANES, BLOCK = 3, 24, 512
 # Building ends when fewer than this share of all list entries are new.
 CHANGED = 0.05
-# Nodes with a common home, as a power of two, and meetings held at once.
-HOME_BITS, MEETINGS = 11, 256
+# Nodes with a common home, as a power of two.
+HOME_BITS = 8
 
 
 def _dense(vectors: pa.Array, dtype: str) -> np.ndarray:
@@ -65,7 +65,7 @@ def pack_vectors(distinct: DataFrame) -> DataFrame:
 
 
 def place_nodes(distinct: DataFrame) -> DataFrame:
-    """(node, place): each vector as a point on the unit sphere, in half precision.
+    """(first, embedding, place): each vector as a point on the unit sphere, in half precision.
 
     All are divided by the greatest length and get one more component that makes up for
     what they are shorter. Then the nearest points are those with the greatest inner product.
@@ -79,9 +79,9 @@ def place_nodes(distinct: DataFrame) -> DataFrame:
                 rows = _dense(batch.column("embedding"), "<f8") / longest
                 rest = np.sqrt(np.maximum(1 - (rows * rows).sum(axis=1, keepdims=True), 0))
                 points = np.hstack([rows, rest]).astype("<f2")
-                yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array([p.tobytes() for p in points], pa.binary())],
-                                                 names=["node", "place"])
-    return distinct.select("node", "embedding").mapInArrow(place, "node bigint, place binary")
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([p.tobytes() for p in points], pa.binary())],
+                                                 names=["first", "embedding", "place"])
+    return distinct.select("first", "embedding").mapInArrow(place, "first bigint, embedding array<double>, place binary")
 
 
 def _edges(a: np.ndarray, b: np.ndarray, score: np.ndarray) -> pa.Table:
@@ -96,40 +96,37 @@ def _sides(seed: int):
                 places = _dense(batch.column("place"), "<f2").astype(np.float32)
                 planes = np.random.default_rng(seed).normal(size=(places.shape[1], HYPERPLANES)).astype(np.float32)
                 key = (places @ planes > 0) @ (1 << np.arange(HYPERPLANES)[::-1])
-                yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("place"), pa.array(key)],
-                                                 names=["node", "place", "side"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(key)], names=[*batch.schema.names, "side"])
     return find
 
 
-def _in_sequence(nodes: DataFrame, seed: int) -> DataFrame:
-    """The nodes in an order in which near ones often stand near each other."""
-    return (nodes.select("node", "place").mapInArrow(_sides(seed), "node bigint, place binary, side bigint")
-            .repartitionByRange("side", "node").sortWithinPartitions("side", "node").select("node", "place"))
-
+def _in_sequence(points: DataFrame, key: str, seed: int) -> DataFrame:
+    """The points in an order in which near ones often stand near each other."""
+    ddl = ", ".join(f"{name} {kind}" for name, kind in points.dtypes)
+    return (points.mapInArrow(_sides(seed), f"{ddl}, side bigint")
+            .repartitionByRange("side", key).sortWithinPartitions("side", key).drop("side"))
 
-def with_homes(nodes: DataFrame) -> DataFrame:
-    """(node, place, home): nodes that follow each other in sequence share a home.
 
-    Pairs are compared at the home of their first node, and what they need is sent there once.
-    """
-    return _in_sequence(nodes, ORDERS).withColumn("home", F.shiftright(F.monotonically_increasing_id(), HOME_BITS)).checkpoint()
+def number_nodes(points: DataFrame) -> DataFrame:
+    """(node, embedding, place): near points often get near numbers, and so a common home."""
+    return (_in_sequence(points, "first", ORDERS)
+            .select(F.monotonically_increasing_id().alias("node"), "embedding", "place").checkpoint())
 
 
-def _at_home(pairs: DataFrame, nodes: DataFrame, data: DataFrame, function, ddl: str) -> DataFrame:
-    """Run ``function`` on the pairs (a, b) of each home and on the ``data`` of all nodes in them."""
-    here = pairs.join(nodes.select(F.col("node").alias("a"), "home"), "a")
-    needed = here.select(F.col("home").alias("to"), F.explode(F.array("a", "b")).alias("node")).distinct().join(data, "node")
-    return here.groupBy("home").cogroup(needed.groupBy("to")).applyInArrow(function, ddl)
+def _home(node: str) -> Column:
+    """The group of nodes that are worked on together."""
+    return F.shiftright(node, HOME_BITS).alias("home")
 
 
-def _lookup(data: pa.Table, *wanted: pa.ChunkedArray) -> tuple[pa.Table, list[np.ndarray]]:
-    """The data by node, and the rows of the wanted nodes in them."""
-    data = data.sort_by("node").combine_chunks()
-    return data, [np.searchsorted(data["node"].to_numpy(), w.to_numpy()) for w in wanted]
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """For sorted rows, whether a row's keys differ from those of the row before."""
+    new = np.ones(len(keys[0]), dtype=bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return new
 
 
 def _nearest(edges: DataFrame, neighbours: int) -> DataFrame:
-    """The nearest of each vector's neighbours; ``fresh`` marks those that were not listed before."""
+    """The nearest of each node's neighbours; ``fresh`` marks those that were not listed before."""
     once = edges.repartition("a").groupBy("a", "b").agg(F.max("score").alias("score"), F.bool_and("fresh").alias("fresh"))
     place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
     return once.withColumn("at", place).where(F.col("at") <= neighbours).drop("at").checkpoint()
@@ -150,39 +147,36 @@ def first_lists(nodes: DataFrame, neighbours: int) -> DataFrame:
 
     found = None
     for seed in range(ORDERS):
-        edges = _in_sequence(nodes, seed).mapInArrow(compare, "a bigint, b bigint, score float")
+        edges = _in_sequence(nodes.select("node", "place"), "node", seed).mapInArrow(compare, "a bigint, b bigint, score float")
         found = edges if found is None else found.union(edges)
     return _nearest(found.withColumn("fresh", F.lit(True)), neighbours)
 
 
-def _meet(pairs: pa.Table, data: pa.Table) -> pa.Table:
+def _meet(members: pa.Table) -> pa.Table:
     """What those that meet at the same node a can take from each other: pairs nearer than the worst in the first one's list.
 
     Two that were both listed before have met already.
     """
-    pairs = pairs.sort_by("a")
-    data, (member,) = _lookup(data, pairs["b"])
-    node, worst = data["node"].to_numpy(), data["worst"].to_numpy()
-    places, fresh = _dense(data["place"].combine_chunks(), "<f2"), pairs["fresh"].to_numpy()
-    sizes = np.unique(pairs["a"].to_numpy(), return_counts=True)[1]
-    starts, found = np.cumsum(sizes) - sizes, [np.zeros((3, 0))]
-    for k in range(0, len(sizes), MEETINGS):
-        places_in = np.arange(sizes[k:k + MEETINGS].max())
-        inside = places_in < sizes[k:k + MEETINGS, None]
-        at = np.where(inside, starts[k:k + MEETINGS, None] + places_in, 0)
-        who, new = member[at], fresh[at] & inside
-        group = places[who].astype(np.float32)
-        scores = group @ group.transpose(0, 2, 1)
-        useful = ((scores > worst[who][:, :, None]) & (new[:, :, None] | new[:, None]) & inside[:, :, None] & inside[:, None]
-                  & (who[:, :, None] != who[:, None]))
-        scores[~useful] = -np.inf
-        best = np.argpartition(-scores, min(TAKEN, scores.shape[2] - 1), axis=2)[:, :, :TAKEN]
-        which, i, taken = np.nonzero(np.take_along_axis(scores, best, axis=2) > -np.inf)
-        j = best[which, i, taken]
-        found.append(np.array([who[which, i], who[which, j], scores[which, i, j]]))
-    a, b, score = np.concatenate(found, axis=1)
-    _, once = np.unique(a * len(node) + b, return_index=True)
-    return _edges(node[a[once].astype(int)], node[b[once].astype(int)], score[once])
+    a, b, fresh = (members[c].to_numpy() for c in ("a", "b", "fresh"))
+    order = np.lexsort((~fresh, b, a))
+    order = order[_firsts(a[order], b[order])]
+    node, fresh, worst = b[order], fresh[order], members["worst"].to_numpy()[order]
+    places = _dense(members["place"].combine_chunks(), "<f2")[order]
+    starts = np.flatnonzero(_firsts(a[order]))
+    sizes = np.diff(np.append(starts, len(order)))
+    inside = np.arange(sizes.max()) < sizes[:, None]
+    at = np.where(inside, starts[:, None] + np.arange(sizes.max()), 0)
+    new, group = fresh[at] & inside, places[at].astype(np.float32)
+    scores = group @ group.transpose(0, 2, 1)
+    useful = (scores > worst[at][:, :, None]) & (new[:, :, None] | new[:, None]) & inside[:, :, None] & inside[:, None]
+    scores[~useful | np.eye(sizes.max(), dtype=bool)] = -np.inf
+    best = np.argpartition(-scores, min(TAKEN, scores.shape[2] - 1), axis=2)[:, :, :TAKEN]
+    which, i, taken = np.nonzero(np.take_along_axis(scores, best, axis=2) > -np.inf)
+    j = best[which, i, taken]
+    a, b, score = node[at[which, i]], node[at[which, j]], scores[which, i, j]
+    order = np.lexsort((b, a))
+    once = order[_firsts(a[order], b[order])]
+    return _edges(a[once], b[once], score[once])
 
 
 def _listed_by(graph: DataFrame) -> DataFrame:
@@ -191,52 +185,68 @@ def _listed_by(graph: DataFrame) -> DataFrame:
     return graph.withColumn("at", place).where(F.col("at") <= LISTED_BY).select(F.col("b").alias("a"), F.col("a").alias("b"), "fresh")
 
 
+def meetings(graph: DataFrame, nodes: DataFrame, neighbours: int) -> DataFrame:
+    """(b, a, fresh, place, worst): who meets at each node a, with what they bring.
+
+    A vector is sent to those that list it and a few that it lists, so the number of rows
+    grows with that of the vectors, however these are grouped.
+    """
+    self = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(False).alias("fresh"))
+    met = graph.select("a", "b", "fresh").union(_listed_by(graph)).union(self)
+    worst = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") == neighbours, F.min("score")).alias("worst"))
+    known = nodes.join(worst, "node", "left").select(
+        F.col("node").alias("b"), "place", F.coalesce("worst", F.lit(-2.0)).cast("float").alias("worst"))
+    return met.join(known, "b")
+
+
 def neighbour_graph(nodes: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """(a, b, score, fresh): for each node about its nearest others, built by NN-descent."""
     graph, count = first_lists(nodes, neighbours), nodes.count()
     while True:
-        self = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(False).alias("fresh"))
-        met = (graph.select("a", "b", "fresh").union(_listed_by(graph)).union(self)
-               .groupBy("a", "b").agg(F.bool_or("fresh").alias("fresh")))
-        worst = graph.groupBy(F.col("a").alias("node")).agg(F.when(F.count("*") == neighbours, F.min("score")).alias("worst"))
-        known = nodes.join(worst, "node", "left").select("node", "place", F.coalesce("worst", F.lit(-2.0)).cast("float").alias("worst"))
-        found = _at_home(met, nodes, known, _meet, "a bigint, b bigint, score float")
+        found = meetings(graph, nodes, neighbours).groupBy(_home("a")).applyInArrow(_meet, "a bigint, b bigint, score float")
         graph = _nearest(graph.withColumn("fresh", F.lit(False)).union(found.withColumn("fresh", F.lit(True))), neighbours)
         if graph.where("fresh").count() <= CHANGED * count * neighbours:
             return graph
 
 
-def _products(dtype: str, left_out: int = 0):
-    """Inner products of pairs, without the last ``left_out`` components."""
-    def multiply(pairs, data):
-        data, (a, b) = _lookup(data, pairs["a"], pairs["b"])
-        places, scores = _dense(data["place"].combine_chunks(), dtype), np.zeros(len(a))
+def _asked(queries: DataFrame, places: DataFrame) -> DataFrame:
+    """(node, asked): the places of the queries a."""
+    return (places.select("node", F.col("place").alias("asked"))
+            .join(queries.select(F.col("a").alias("node")), "node", "left_semi").checkpoint())
+
+
+def _products(pairs: DataFrame, asked: DataFrame, places: DataFrame, dtype: str, left_out: int = 0) -> DataFrame:
+    """(a, b, score): inner products of pairs, each a among those ``asked``, without the last ``left_out`` components."""
+    def multiply(pairs: pa.Table, queries: pa.Table) -> pa.Table:
+        queries = queries.sort_by("node").combine_chunks()
+        theirs, a = _dense(queries["asked"].combine_chunks(), dtype), np.searchsorted(queries["node"].to_numpy(), pairs["a"].to_numpy())
+        scores = [np.zeros(0)]
         for k in range(0, len(a), 1 << 14):
-            part = slice(k, k + (1 << 14))
-            scores[part] = (places[a[part]].astype("<f8") * places[b[part]])[:, :places.shape[1] - left_out].sum(axis=1)
-        return pa.table({"a": pairs["a"], "b": pairs["b"], "score": scores})
-    return multiply
+            ours = _dense(pairs["place"].slice(k, 1 << 14).combine_chunks(), dtype)
+            scores.append((ours.astype("<f8") * theirs[a[k:k + (1 << 14)]])[:, :ours.shape[1] - left_out].sum(axis=1))
+        return pa.table({"a": pairs["a"], "b": pairs["b"], "score": np.concatenate(scores)})
+    sent = pairs.join(places.select(F.col("node").alias("b"), "place"), "b")
+    return sent.groupBy(_home("a")).cogroup(asked.groupBy(_home("node"))).applyInArrow(multiply, "a bigint, b bigint, score double")
 
 
 def greedy_search(graph: DataFrame, nodes: DataFrame, starts: DataFrame, width: int) -> DataFrame:
-    """(a, b, score): the ``width`` nearest nodes b found for every node a of ``starts``, itself included.
+    """(a, b): the ``width`` nearest nodes b found for every node a of ``starts``, itself included.
 
     All searches go on together: each round visits the neighbours of the nearest nodes that
     a search has found but not visited yet.
     """
     ways = (graph.select("a", "b").union(_listed_by(graph).select("a", "b")).distinct()
             .select(F.col("a").alias("via"), F.col("b").alias("next")).checkpoint())
-    rank = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("score"), "b"))
-    best = starts.select("a", F.col("a").alias("b"), F.lit(2.0).alias("score"), F.lit(False).alias("visited"))
+    asked = _asked(starts, nodes)
+    best = starts.select("a", F.col("a").alias("b"), F.lit(2.0).alias("score"), F.lit(True).alias("fresh"))
     while True:
-        steps = (best.where("NOT visited").join(ways, F.col("b") == F.col("via")).select("a", F.col("next").alias("b")).distinct()
+        steps = (best.where("fresh").join(ways, F.col("b") == F.col("via")).select("a", F.col("next").alias("b")).distinct()
                  .join(best.select("a", "b"), ["a", "b"], "left_anti").checkpoint())
         if steps.isEmpty():
             return best.select("a", "b")
         # A query has no use for the component that makes up for length: only the others count.
-        new = _at_home(steps, nodes, nodes.select("node", "place"), _products("<f2", 1), "a bigint, b bigint, score double")
-        best = (best.withColumn("visited", F.lit(True)).union(new.withColumn("visited", F.lit(False)))
-                .withColumn("at", rank).where(F.col("at") <= width).drop("at").checkpoint())
+        new = _products(steps, asked, nodes, "<f2", 1)
+        best = _nearest(best.withColumn("fresh", F.lit(False)).union(new.withColumn("fresh", F.lit(True))), width)
 
 
 def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -248,15 +258,16 @@ def nearest_rows(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     """
     checkpoint_root(vectors.sparkSession)
     rows = searchable(vectors).where("vec_id IS NOT NULL")
-    distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("node")).checkpoint()
-    members = rows.join(distinct, "embedding").select("node", "vec_id").checkpoint()
-    queries = members.where(is_query)
+    distinct = rows.groupBy("embedding").agg(F.min("vec_id").alias("first")).checkpoint()
     if distinct.isEmpty():
-        return queries.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
-    nodes = with_homes(place_nodes(distinct))
-    found = greedy_search(neighbour_graph(nodes, max(NEIGHBOURS, k + 1)), nodes,
-                          queries.select(F.col("node").alias("a")).distinct(), 3 * k)
-    exact = _at_home(found, nodes, pack_vectors(distinct), _products("<f8"), "a bigint, b bigint, score double")
+        return rows.where(is_query).select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
+    nodes = number_nodes(place_nodes(distinct))
+    members = rows.join(nodes.select("node", "embedding"), "embedding").select("node", "vec_id").checkpoint()
+    queries = members.where(is_query)
+    starts = queries.select(F.col("node").alias("a")).distinct().checkpoint()
+    found = greedy_search(neighbour_graph(nodes, max(NEIGHBOURS, k + 1)), nodes, starts, 3 * k)
+    places = pack_vectors(nodes)
+    exact = _products(found, _asked(starts, places), places, "<f8")
 
     # Of equal vectors, a list of k others and the query itself can only hold the first k + 1.
     order = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
