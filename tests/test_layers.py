@@ -260,6 +260,7 @@ def test_tasks_take_little_of_compact_tables(spark, small_dir):
     operational(session, small_dir, "order_lines")
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "3m"  # what a session sets itself stays
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+    assert session.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "64m"
 
 
 def test_a_replay_reads_the_source_once_for_all_days(spark, small_dir, tmp_path):

@@ -78,6 +78,16 @@ def test_salted_hot_baskets_give_the_same_pairs(spark):
     assert plain == salted and len(plain) > 0
 
 
+def test_baskets_of_a_best_seller_are_not_gathered_by_product(spark):
+    from vitrine.plans.marts import basket_pairs
+    lines = spark.createDataFrame([(o, p, 1, T(1)) for o in range(9) for p in (17, o % 2)], LINES)
+    pairs = basket_pairs(lines, 4)
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftSemi" in line]
+    assert joins and all("strategy=broadcast" in line for line in joins)
+    assert {tuple(r) for r in pairs.collect()} == {(0, 17, 5), (1, 17, 4)}
+
+
 def test_seller_sales_add_up_to_daily_sales(spark, small_dir):
     from vitrine.plans.marts import daily_sales, seller_sales_daily
     totals = [F.sum(c).alias(c) for c in ("lines", "units", "revenue")]

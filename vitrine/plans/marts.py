@@ -207,7 +207,8 @@ def basket_pairs(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
     products that are themselves in ``min_orders`` baskets take part (a pair
     can never be more frequent than either product). The self-join on the
     order streams its pairs straight into a map-side partial count, so pairs
-    are never shuffled one by one.
+    are never shuffled one by one. The frequent products are broadcast when few
+    enough, so a best seller's baskets are not gathered in one task.
 
     An order with more than ``hot_basket`` products is salted: its left side
     is split into ``ceil(size / hot_basket)`` parts by a hash of the product
@@ -216,9 +217,9 @@ def basket_pairs(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS,
     replicated.
     """
     basket = lines.select("order_id", "product_id").distinct()
-    frequent = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")) \
-        .where(F.col("_n") >= min_orders).select("product_id")
-    basket = basket.join(frequent, "product_id", "left_semi")
+    frequent = snapshot(basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+                        .where(F.col("_n") >= min_orders).select("product_id"))
+    basket = join_dimension(basket, frequent, "product_id", "left_semi")
     sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
     parts = F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(hot_basket))).cast("int")
     sized = basket.join(sizes, "order_id").withColumn("_parts", parts)

@@ -67,12 +67,15 @@ def limit_tasks(spark: SparkSession) -> None:
     """Let each task take 16 MB of files or shuffled rows, unless the session sets its own sizes.
 
     The shop's tables are ids and times, stored in a few bytes a row. What Spark gives a task
-    by default, 128 and 64 MB, grows to gigabytes there once it is hashed or sorted.
+    by default, 128 and 64 MB, grows to gigabytes there once it is hashed or sorted. So does
+    the 256 MB of one value's rows up to which joins leave them in one task; 64 MB do here.
     """
-    for key, default in (("spark.sql.files.maxPartitionBytes", "134217728b"),
-                         ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b")):
+    for key, default, size in (
+            ("spark.sql.files.maxPartitionBytes", "134217728b", "16m"),
+            ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "67108864b", "16m"),
+            ("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "268435456b", "64m")):
         if spark.conf.get(key) == default:
-            spark.conf.set(key, "16m")
+            spark.conf.set(key, size)
 
 
 def table_path(tables_dir: str, name: str) -> str:
