@@ -82,6 +82,26 @@ def test_violations_are_reported(spark):
     }
 
 
+def test_references_are_looked_up_once_for_each_value(spark):
+    raw = {
+        "user_archive": frame(spark, "user_archive", [(1, None, "male")]),
+        "order_archive": frame(spark, "order_archive", [(o, "1/8/22 0:01", "[17, 99]", "[1, 1]") for o in range(1, 9)]),
+        "action_archive": frame(spark, "action_archive", [(1, 1, "create_order", "1/8/22 0:01")]),
+        "product_catalog": frame(spark, "product_catalog", [(17, "milk", 5)]),
+    }
+    tables = A.build_source_tables(raw, freeze=True)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        report = A.violation_report(tables)
+        plan = report._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        assert [tuple(r) for r in report.collect()] == [("order_items", "unknown_product", "99")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    looked_up = [below for line, below in zip(plan, plan[1:]) if "Join LeftAnti" in line]
+    assert len(looked_up) == 3 and all("Aggregate" in line for line in looked_up)
+
+
 def test_load_writes_nothing_when_invalid_and_everything_when_clean(spark, tmp_path):
     good = {
         "user_archive": frame(spark, "user_archive", [(1, "1/1/90", "male"), (3, None, "female")]),
