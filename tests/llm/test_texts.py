@@ -230,3 +230,16 @@ def test_notices_need_their_telling_words(line, labels):
     words = {w for t in licenses.TEMPLATES.values() for w in licenses.words_of(t)}
     index = licenses.TemplateIndex(licenses.TEMPLATES, dict.fromkeys(words, 1), 0.8, licenses.TELLING)
     assert {n["label"] for n in licenses.find_notices(index, line, licenses.words_of(line))} == labels
+
+
+def test_long_texts_come_in_small_batches(make_docs):
+    docs = make_docs((k, "long text " * 5_000) for k in range(400)).coalesce(1)
+
+    def sizes(batches):
+        for batch in batches:
+            size = pa.array([batch.column("text").nbytes])
+            yield pa.RecordBatch.from_arrays([batch.column("doc").slice(0, 1), size], names=["doc", "size"])
+
+    rows = texts.map_texts(docs, sizes, "size bigint").collect()
+    assert sum(row["size"] for row in rows) > 20_000_000
+    assert max(row["size"] for row in rows) < 5_000_000

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from vitrine.llm.bins import pack
 from vitrine.llm.texts import id_and_text, sliced, type_of
 from vitrine.llm.tokens import byte_tokenizer
+from vitrine.session import limit_batches
 
 # Documents, and bytes of text, whose pieces one task packs together. Each task leaves at
 # most one poorly filled sequence, so larger groups would save next to nothing.
 DOCUMENTS_PER_TASK = 40_000
 TEXT_PER_TASK = 64 << 20
-# Text tokenised at once: the more, the fewer words are encoded again.
-TOKENISED_BYTES = 16 << 20
 
 
 def token_pieces(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0,
@@ -36,7 +35,7 @@ def token_pieces(docs: DataFrame, max_tokens: int = 2048, end_id: int = 0,
 
     def cut(batches):
         tokenizer = byte_tokenizer(tokenizer_dir)
-        for batch in sliced(batches, max_bytes=TOKENISED_BYTES):
+        for batch in sliced(batches):
             row, piece, start, ids = [], [], [], []
             for i, data in enumerate(tokenizer.encode(batch.column("text"))):
                 data += end
@@ -64,24 +63,29 @@ def fill_sequences(pieces: DataFrame, groups: int, max_tokens: int = 2048) -> Da
     length and offset of each, gapless from offset 0. Pieces are dealt evenly into
     ``groups`` tasks, whatever their keys, and each task packs its own by local search.
     """
+    limit_batches(pieces.sparkSession)
+
     def fill(batches):
         batches = list(batches)
         if not batches:
             return
-        table = pa.Table.from_batches(batches).combine_chunks()
-        del batches
+        table = pa.Table.from_batches(batches)
+        # The ids, nearly all of a task's memory, stay in the batches that they came in.
+        data_of = table.column("ids")
+        table = table.drop_columns("ids").combine_chunks()
         length = table.column("length").to_numpy()
         bins = pack(length, max_tokens)
         order = np.argsort(bins, kind="stable")
         edges = np.r_[np.flatnonzero(np.diff(bins[order], prepend=-1)), len(order)]
         for k in range(0, len(edges) - 1, 1_000):
             first = edges[k:k + 1_001]
-            part = table.take(pa.array(order[first[0]:first[-1]])).combine_chunks()
+            members = order[first[0]:first[-1]]
+            part = table.take(pa.array(members)).combine_chunks()
             ends = np.r_[0, np.cumsum(part.column("length").to_numpy())]
             first = first - first[0]
             offset = ends[:-1] - np.repeat(ends[first[:-1]], np.diff(first))
             # The ids of a sequence's pieces lie side by side, so they already are the sequence.
-            data = b"".join(part.column("ids").to_pylist())
+            data = b"".join(data_of[i].as_buffer() for i in members.tolist())
             ids = pa.BinaryArray.from_buffers(pa.binary(), len(first) - 1, [
                 None, pa.py_buffer((4 * ends[first]).astype(np.int32)), pa.py_buffer(data)])
             names = ["doc_id", "piece", "start", "length"]

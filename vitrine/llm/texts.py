@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from vitrine.session import limit_batches
+
 # Text that is worked on at once, besides a single longer text.
 SLICE_BYTES = 4 << 20
 # Everything but 0-9, letters and non-ASCII characters separates words; A-Z become lower case.
@@ -18,6 +20,7 @@ _WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256)).low
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """The id and the text of every row, NULL text as empty text; other columns are left out."""
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
@@ -28,6 +31,7 @@ def map_texts(docs: DataFrame, function, ddl: str, carried: list[str] | None = N
     first in the result, before the columns that ``ddl`` names. Kept inside a struct, no
     column of the documents can clash with a new one.
     """
+    limit_batches(docs.sparkSession)
     rows = docs.select(F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
                        F.struct(*[F.col(f"`{c}`") for c in carried or ["doc_id"]]).alias("doc"))
     return rows.mapInArrow(function, StructType([rows.schema["doc"], *StructType.fromDDL(ddl)]))
